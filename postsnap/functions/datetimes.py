@@ -78,7 +78,7 @@ def iso_to_utc(c: Column) -> Column:
     offset_seconds = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
         sign * (hours * 3600 + minutes * 60)
     )
-    return F.timestampadd("SECOND", -offset_seconds, local)
+    return F.timestamp_add("SECOND", -offset_seconds, local)
 
 
 def as_of_literal(as_of: str | _dt.datetime) -> Column:

@@ -57,7 +57,7 @@ def sink_table_name(sink_table: str, namespace: str) -> str:
 
 def fresh_namespace(spark: SparkSession, purpose: str) -> tuple[str, str]:
     """A new catalog database and data folder for one invocation's tables."""
-    name = f"{purpose}_{uuid.uuid4().hex[:10]}"
+    name = f"{purpose.replace('-', '_')}_{uuid.uuid4().hex[:10]}"
     root = new_folder(spark, purpose)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{root}/_db'")
     return name, root
