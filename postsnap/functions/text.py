@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # '@' at the start or after a non-word character, then a maximal ASCII word run.
 MENTION_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
@@ -43,7 +44,7 @@ def is_retweet(text: Column) -> Column:
     return F.coalesce(text.startswith(RETWEET_PREFIX), F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form of each text (Arrow-batched; null stays null)."""
     return text.map(

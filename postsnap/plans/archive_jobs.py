@@ -119,9 +119,9 @@ def engagement_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
 ENGAGEMENT_GROWTH_SQL = """
 WITH v AS (SELECT DISTINCT id, fetched_at, like_count FROM posts)
 SELECT id, count(*) AS fetches,
-       CAST(arg_min(like_count, fetched_at) AS BIGINT) AS first_likes,
-       CAST(arg_max(like_count, fetched_at) AS BIGINT) AS last_likes,
-       CAST(arg_max(like_count, fetched_at) AS BIGINT) - CAST(arg_min(like_count, fetched_at) AS BIGINT) AS growth
+       CAST(arg_min_null(like_count, fetched_at) AS BIGINT) AS first_likes,
+       CAST(arg_max_null(like_count, fetched_at) AS BIGINT) AS last_likes,
+       CAST(arg_max_null(like_count, fetched_at) AS BIGINT) - CAST(arg_min_null(like_count, fetched_at) AS BIGINT) AS growth
 FROM v GROUP BY id HAVING count(*) >= 2
 """
 
