@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,6 +52,28 @@ def nfc(text: pd.Series) -> pd.Series:
     )
 
 
+def _jvm_normalizer_available() -> bool:
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("com.ibm.icu.text.Normalizer")
+        return True
+    except Exception:
+        return False
+
+
 def nfc_text(text: Column) -> Column:
-    """NFC form of a text column (Spark has no built-in Unicode normalization)."""
+    """NFC form of a text column; null stays null.
+
+    Spark SQL has no normalization function, but Spark ships ICU4J (used for
+    collations), whose static ``Normalizer.compose(text, false)`` gives NFC
+    and is called in the JVM through ``reflect``. Without ICU4J on the class
+    path the Arrow-batched pandas UDF ``nfc`` is used instead.
+    """
+    if _jvm_normalizer_available():
+        return F.when(
+            text.isNotNull(),
+            F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False)),
+        )
     return nfc(text)

@@ -7,8 +7,10 @@ beside it states the same result in SQL over the input tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import aggregates as agg
+from ..operators import approximate as approx
 from ..operators.versions import latest_versions
 from . import inputs
 
@@ -117,3 +119,46 @@ GROUP BY 1, 2
 def hashtag_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts per UTC day and hashtag."""
     return agg.hashtag_daily_counts(_latest(spark, tables_dir))
+
+
+def approx_distinct_authors_per_lang(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per language code, over every archived row."""
+    est = approx.distinct_per_group(inputs.posts(spark, tables_dir), "lang", "author_id")
+    return est.withColumnRenamed("estimate", "authors")
+
+
+def approx_like_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of likes per author."""
+    q = approx.quantiles_per_group(_latest(spark, tables_dir), "author_id", "like_count")
+    return q.select(
+        "author_id",
+        *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(["p50", "p90", "p99"])],
+    )
+
+
+def approx_top_authors(spark: SparkSession, tables_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Authors with at least ``min_share`` of the posts, with estimated post counts."""
+    hot = approx.heavy_hitters(_latest(spark, tables_dir).select("author_id"), "author_id", min_share)
+    return hot.select("author_id", F.col("estimate").cast("bigint").alias("posts"))
+
+
+def sample_posts_per_lang(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """A reproducible 1% sample of posts per language, at least one per language."""
+    return approx.stratified_sample(_latest(spark, tables_dir), "lang", "id", 0.01, seed)
+
+
+HASHTAG_COUNTS_DAILY_SQL = LATEST_SQL + """
+SELECT day, lower(tag) AS tag, count(DISTINCT id) AS posts FROM (
+  SELECT id, CAST(created_at AS DATE) AS day,
+         unnest(regexp_extract_all(nfc_normalize(text),
+                '(?:^|[^\\pL\\pM\\p{Nd}_])#([\\pL\\pM\\p{Nd}_]+)', 1)) AS tag
+  FROM latest WHERE created_at IS NOT NULL AND text IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
+def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of different posts whose texts are near copies (Jaccard >= 0.8 on 3-shingles)."""
+    from ..operators.similarity import similar_pairs
+
+    return similar_pairs(_latest(spark, tables_dir).select("id", "text"))
