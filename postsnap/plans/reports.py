@@ -162,3 +162,18 @@ def near_duplicate_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators.similarity import similar_pairs
 
     return similar_pairs(_latest(spark, tables_dir).select("id", "text"))
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A language code for every post with text, learned from posts that carry one."""
+    from ..operators.models import identify_languages
+
+    return identify_languages(_latest(spark, tables_dir)).select("id", "predicted_lang")
+
+
+def like_count_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted final like count of every post from creation-time features."""
+    from ..operators.models import predict_likes
+
+    accounts = inputs.table(spark, tables_dir, "accounts")
+    return predict_likes(_latest(spark, tables_dir), accounts).select("id", "predicted_likes")
