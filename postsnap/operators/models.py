@@ -33,7 +33,10 @@ def held_out(id_col: str = "id"):
 
 
 def _char_grams(text):
-    return F.filter(F.split(F.lower(text), ""), lambda c: c != "")
+    # Never null: filters may be evaluated after the feature functions, so
+    # the features must accept rows that a later-checked condition drops.
+    chars = F.filter(F.split(F.lower(text), ""), lambda c: c != "")
+    return F.coalesce(chars, F.array().cast("array<string>"))
 
 
 def language_model_frame(latest: DataFrame) -> DataFrame:

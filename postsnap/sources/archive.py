@@ -51,7 +51,14 @@ def _json_lines(spark: SparkSession, path: str) -> DataFrame:
     bad_time = F.lit(False)
     for c in TIME_COLUMNS:
         bad_time = bad_time | (F.col(f"_{c}_text").isNotNull() & F.col(c).isNull())
-    reason = F.when(F.col("_corrupt_record").isNotNull(), "unparseable").when(bad_time, "bad_time")
+    # The JSON reader only parses the columns a query needs, so a wrongly
+    # typed value in an unused column would go unnoticed (for example by a
+    # count). Touching every column in the check makes each line parse whole.
+    every_column = F.length(F.to_json(F.struct(*POST_COLUMNS))) < 0
+    reason = (
+        F.when(F.col("_corrupt_record").isNotNull() | every_column, "unparseable")
+        .when(bad_time, "bad_time")
+    )
     return parsed.withColumn("_reason", reason)
 
 

@@ -1,8 +1,9 @@
 """Stream: keep one run's recent-post snapshot current as archive files arrive.
 
 Two keyed tables are maintained. ``<table>_candidates`` holds, per post id,
-the newest version among rows that could decide membership (username one of
-the handles, or unknown; time in the window, or unknown). The snapshot table
+the newest version among rows whose time is in the window (or unknown); the
+author filter is not applied there, because a newer fetch may carry another
+handle (after a rename) and must then take the post out. The snapshot table
 holds the sink rows of candidates whose newest version is in the snapshot;
 each batch rebuilds only the blocks it touched, so a post whose newer
 version leaves the snapshot is removed, and an older row arriving late
@@ -25,14 +26,10 @@ from ..schemas import POST, SINK
 from .keyed import ensure_store, id_block, replace_blocks, upsert_newest
 
 
-def _could_match(rows: DataFrame, handle_keys: list[str], as_of, days: int) -> DataFrame:
+def _could_match(rows: DataFrame, as_of, days: int) -> DataFrame:
     lo = F.lit(window_start(as_of, days)).cast("timestamp_ntz")
     t = F.col("created_at")
-    user = ascii_lower(F.col("username"))
-    return rows.where(
-        (user.isin(*handle_keys) | F.col("username").isNull())
-        & (((t >= lo) & (t < as_of_literal(as_of))) | t.isNull())
-    )
+    return rows.where(((t >= lo) & (t < as_of_literal(as_of))) | t.isNull())
 
 
 def start_recent_snapshot(
@@ -56,7 +53,7 @@ def start_recent_snapshot(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        blocks = upsert_newest(s, candidates, _could_match(batch, keys, as_of, days), batch_id, f"{root}/candidates")
+        blocks = upsert_newest(s, candidates, _could_match(batch, as_of, days), batch_id, f"{root}/candidates")
         if not blocks:
             return
         newest = s.table(candidates).where(F.col("block").isin(blocks))

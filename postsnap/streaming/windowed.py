@@ -17,11 +17,12 @@ from ..schemas import POST
 
 # Zone-less UTC times become instants (and back) by their offset from the epoch,
 # so windows align to UTC hours whatever the session time zone.
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _to_utc_ntz(instant):
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def start_hourly_counts(
@@ -37,7 +38,7 @@ def start_hourly_counts(
     posts = spark.readStream.schema(POST).option("maxFilesPerTrigger", max_files_per_batch).parquet(archive_dir)
     counts = (
         posts.where(F.col("created_at").isNotNull())
-        .withColumn("event_time", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, F.col("created_at"))))
+        .withColumn("event_time", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col("created_at"))))
         .withWatermark("event_time", lateness)
         .groupBy("author_id", F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("posts"))
