@@ -1,6 +1,6 @@
 """A keyed table of newest post versions, upserted one micro-batch at a time.
 
-The table is a catalog table partitioned by ``block``: the creation day
+The table is a catalog table partitioned by ``block``: the creation week
 encoded in a post's time-ordered id (its top bits count milliseconds), so a
 post always lands in the same partition and a batch of new fetches touches
 only a few recent blocks. Upserting a batch merges it with the current rows
@@ -21,15 +21,31 @@ from pyspark.sql import types as T
 
 from ..operators.versions import latest_versions
 
-# Milliseconds per day, and the bits below a time-ordered id's timestamp.
-_MS_PER_DAY = 86_400_000
+# Milliseconds per block (one week), and the bits below a time-ordered id's
+# millisecond timestamp.
+_MS_PER_BLOCK = 7 * 86_400_000
 _ID_TIME_SHIFT = 22
 
 
 def id_block(id_col: Column) -> Column:
-    """Partition block of a post id: its creation day (-1 for a non-numeric id)."""
+    """Partition block of a post id: its creation week (-1 for a non-numeric id)."""
     n = id_col.try_cast("bigint")
-    return F.coalesce(F.floor(F.shiftright(n, _ID_TIME_SHIFT) / _MS_PER_DAY), F.lit(-1)).cast("bigint")
+    return F.coalesce(F.floor(F.shiftright(n, _ID_TIME_SHIFT) / _MS_PER_BLOCK), F.lit(-1)).cast("bigint")
+
+
+def _switch_partitions(spark: SparkSession, table: str, folder: str, blocks: list[int]) -> None:
+    """Point each block's partition at ``folder/block=<b>`` (adding new ones at once)."""
+    existing = {
+        int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
+    }
+    new = [b for b in blocks if b not in existing]
+    if new:
+        specs = " ".join(f"PARTITION (block = {b}) LOCATION '{folder}/block={b}'" for b in new)
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    for b in blocks:
+        if b in existing:
+            spark.sql(f"ALTER TABLE {table} PARTITION (block = {b}) SET LOCATION '{folder}/block={b}'")
+    spark.sql(f"REFRESH TABLE {table}")
 
 
 def ensure_store(spark: SparkSession, table: str, schema: T.StructType, root: str) -> None:
@@ -64,10 +80,7 @@ def upsert_newest(
     merged = latest_versions(current.unionByName(incoming), key, order)
     folder = f"{root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
     merged.repartition("block").write.partitionBy("block").parquet(folder)
-    for b in blocks:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (block = {b})")
-        spark.sql(f"ALTER TABLE {table} PARTITION (block = {b}) SET LOCATION '{folder}/block={b}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    _switch_partitions(spark, table, folder, blocks)
     return blocks
 
 
@@ -79,8 +92,11 @@ def replace_blocks(
         return
     folder = f"{root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
     cols = [f.name for f in spark.table(table).schema.fields]
-    rows.select(*cols).repartition("block").write.partitionBy("block").parquet(folder)
+    out = rows.select(*cols)
+    written = {r.block for r in out.select("block").distinct().collect()}
+    out.repartition("block").write.partitionBy("block").parquet(folder)
+    # A block left with no rows still gets a folder, so its partition empties.
     for b in blocks:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (block = {b})")
-        spark.sql(f"ALTER TABLE {table} PARTITION (block = {b}) SET LOCATION '{folder}/block={b}'")
-    spark.sql(f"REFRESH TABLE {table}")
+        if b not in written:
+            spark.createDataFrame([], out.drop("block").schema).write.parquet(f"{folder}/block={b}")
+    _switch_partitions(spark, table, folder, blocks)

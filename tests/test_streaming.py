@@ -63,14 +63,17 @@ def test_snapshot_stream_removes_leavers(spark):
 def test_hourly_counts_drop_late_rows(spark):
     work = new_folder(spark, "stream-test")
     feed = f"{work}/feed"
+
     def h(x):
         return T0 + dt.timedelta(hours=x)
 
     _feed(spark, feed, 0, [rows(ID0 + i, h(5), 1, created=h(0) + dt.timedelta(minutes=i)) for i in range(3)])
     _feed(spark, feed, 1, [rows(ID0 + 10, h(9), 1, created=h(8))])
-    _feed(spark, feed, 2, [rows(ID0 + 11, h(9), 1, created=h(0) + dt.timedelta(minutes=30))])  # too late
-    _feed(spark, feed, 3, [rows(ID0 + 12, h(20), 1, created=h(19))])
+    _feed(spark, feed, 2, [rows(ID0 + 12, h(20), 1, created=h(19))])
     out = f"{work}/out"
     start_hourly_counts(spark, f"{feed}/*", out, f"{work}/cp", "2 hours", 1).awaitTermination()
-    got = {(r.hour_start, r.posts) for r in spark.read.parquet(out).collect()}
-    assert (h(0), 3) in got and (h(8), 1) in got
+    # A row for an hour that was already emitted arrives after a restart.
+    _feed(spark, feed, 3, [rows(ID0 + 11, h(21), 1, created=h(0) + dt.timedelta(minutes=30))])
+    start_hourly_counts(spark, f"{feed}/*", out, f"{work}/cp", "2 hours", 1).awaitTermination()
+    got = sorted((r.hour_start, r.posts) for r in spark.read.parquet(out).collect())
+    assert got == [(h(0), 3), (h(8), 1)]
