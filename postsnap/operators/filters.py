@@ -34,7 +34,11 @@ def by_handles(
     broadcast only when its distinct count is below the broadcast bound;
     otherwise the join shuffles, and AQE splits a hot handle's partition.
     """
-    keys = bounded_broadcast(handle_keys(handles, column))
+    return by_handle_keys(posts, bounded_broadcast(handle_keys(handles, column)), username)
+
+
+def by_handle_keys(posts: DataFrame, keys: DataFrame, username: str = "username") -> DataFrame:
+    """``by_handles`` with keys already made by ``handle_keys`` (and maybe broadcast)."""
     return posts.join(keys, ascii_lower(F.col(username)) == F.col("_handle_key"), "left_semi")
 
 

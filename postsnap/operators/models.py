@@ -50,7 +50,7 @@ def language_model_frame(latest: DataFrame) -> DataFrame:
     )
 
 
-def identify_languages(latest: DataFrame, num_features: int = 1 << 18) -> DataFrame:
+def identify_languages(latest: DataFrame, num_features: int = 1 << 16) -> DataFrame:
     """Predict a language code for every post with text.
 
     Character uni-, bi- and trigrams are hashed into one sparse vector and a
@@ -116,7 +116,7 @@ NUMERIC_FEATURES = [
 ]
 
 
-def predict_likes(latest: DataFrame, accounts: DataFrame, iterations: int = 40) -> DataFrame:
+def predict_likes(latest: DataFrame, accounts: DataFrame, iterations: int = 20) -> DataFrame:
     """Predicted final like count (>= 0) for every post.
 
     Gradient-boosted trees on ln(1 + likes), fitted on labelled posts that

@@ -102,3 +102,14 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread_by(df: DataFrame, columns: list[str], spread: int = 8) -> DataFrame:
+    """Cluster rows by ``columns`` for a partitioned write, over ``spread`` tasks per value.
+
+    Each output partition value (a day, a table) is written by up to
+    ``spread`` tasks instead of one, so one large value (a busy day, the hot
+    author's table) does not land in a single task; AQE merges the small ones.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    return df.repartition(*[F.col(c) for c in columns], salt)

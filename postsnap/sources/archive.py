@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..runtime import spread_by
 from ..schemas import POST, POST_COLUMNS
 
 TIME_COLUMNS = ("created_at", "fetched_at")
@@ -102,10 +103,11 @@ def write_posts_by_day(posts: DataFrame, path: str, replace_dates: bool = False)
 
     With ``replace_dates`` the write replaces exactly the dates present in
     ``posts`` (dynamic partition overwrite) and leaves every other date; the
-    rows are clustered by date first so each task writes few partition files.
+    rows are clustered by date (each date over a few tasks) so each task
+    writes few partition files.
     """
     spark = posts.sparkSession
-    out = with_created_date(posts).repartition("created_date")
+    out = spread_by(with_created_date(posts), ["created_date"])
     writer = out.write.partitionBy("created_date")
     if replace_dates:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

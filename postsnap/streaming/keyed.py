@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.versions import latest_versions
+from ..runtime import spread_by
 
 # Milliseconds per block (one week), and the bits below a time-ordered id's
 # millisecond timestamp.
@@ -79,7 +80,7 @@ def upsert_newest(
     current = spark.table(table).where(F.col("block").isin(blocks))
     merged = latest_versions(current.unionByName(incoming), key, order)
     folder = f"{root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    merged.repartition("block").write.partitionBy("block").parquet(folder)
+    spread_by(merged, ["block"]).write.partitionBy("block").parquet(folder)
     _switch_partitions(spark, table, folder, blocks)
     return blocks
 
@@ -94,7 +95,7 @@ def replace_blocks(
     cols = [f.name for f in spark.table(table).schema.fields]
     out = rows.select(*cols)
     written = {r.block for r in out.select("block").distinct().collect()}
-    out.repartition("block").write.partitionBy("block").parquet(folder)
+    spread_by(out, ["block"]).write.partitionBy("block").parquet(folder)
     # A block left with no rows still gets a folder, so its partition empties.
     for b in blocks:
         if b not in written:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.datetimes import as_of_literal, window_start
-from ..functions.handles import ascii_lower, is_valid_handle
-from ..operators.filters import created_within
+from ..functions.handles import is_valid_handle
+from ..operators.filters import by_handle_keys, created_within, handle_keys
+from ..runtime import bounded_broadcast
 from ..operators.projections import to_loaded_rows
 from ..schemas import POST, SINK
 from .keyed import ensure_store, id_block, replace_blocks, upsert_newest
@@ -35,7 +36,7 @@ def _could_match(rows: DataFrame, as_of, days: int) -> DataFrame:
 def start_recent_snapshot(
     spark: SparkSession,
     archive_dir: str,
-    handles: list[str],
+    handles: DataFrame,
     as_of: str | _dt.datetime,
     table: str,
     root: str,
@@ -44,8 +45,14 @@ def start_recent_snapshot(
     max_files_per_batch: int = 16,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; ``table`` receives the snapshot's sink rows keyed by tweet_id."""
-    keys = sorted({h.lower() for h in handles if h is not None})
+    """Start the stream; ``table`` receives the snapshot's sink rows keyed by tweet_id.
+
+    ``handles`` is a DataFrame with a ``handle`` column; invalid handles are
+    left out. It is joined (broadcast when its size allows), never collected.
+    """
+    valid = handles.where(is_valid_handle(F.col("handle"))).select("handle")
+    # Checked and marked for broadcast once, not in every micro-batch.
+    keys = bounded_broadcast(handle_keys(valid))
     candidates = f"{table}_candidates"
     ensure_store(spark, candidates, POST, f"{root}/candidates")
     ensure_store(spark, table, SINK, f"{root}/snapshot")
@@ -57,16 +64,10 @@ def start_recent_snapshot(
         if not blocks:
             return
         newest = s.table(candidates).where(F.col("block").isin(blocks))
-        inside = created_within(newest, as_of, days).where(ascii_lower(F.col("username")).isin(*keys))
+        inside = by_handle_keys(created_within(newest, as_of, days), keys)
         rows = to_loaded_rows(inside).withColumn("block", id_block(F.col("tweet_id")))
         replace_blocks(s, table, rows, blocks, batch_id, f"{root}/snapshot")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def valid_handles(handles: DataFrame) -> list[str]:
-    """The distinct valid handles of a (small) request table, lower-cased."""
-    rows = handles.where(is_valid_handle(F.col("handle"))).select(F.lower("handle").alias("h")).distinct()
-    return [r.h for r in rows.collect()]

@@ -52,9 +52,10 @@ def test_snapshot_stream_removes_leavers(spark):
     work = new_folder(spark, "stream-test")
     table = f"ss_{abs(hash(work)) % 10**8}.snap"
     feed = f"{work}/feed"
+    handles = spark.createDataFrame([("User_7",), ("bad handle",), (None,)], "handle string")
     for i, b in enumerate(batches()):
         _feed(spark, feed, i, b)
-        start_recent_snapshot(spark, f"{feed}/*", ["User_7"], "2024-01-12 00:00:00", table, work,
+        start_recent_snapshot(spark, f"{feed}/*", handles, "2024-01-12 00:00:00", table, work,
                               f"{work}/cp", max_files_per_batch=1).awaitTermination()
     got = {r.tweet_id: r.like_count for r in spark.table(table).collect()}
     assert got == {str(ID0 + 1): 2, str(ID0 + 3): 9, str(ID0 + 4): 1}
