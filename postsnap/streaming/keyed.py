@@ -94,10 +94,14 @@ def replace_blocks(
     folder = f"{root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
     cols = [f.name for f in spark.table(table).schema.fields]
     out = rows.select(*cols)
-    written = {r.block for r in out.select("block").distinct().collect()}
-    spread_by(out, ["block"]).write.partitionBy("block").parquet(folder)
-    # A block left with no rows still gets a folder, so its partition empties.
-    for b in blocks:
-        if b not in written:
-            spark.createDataFrame([], out.drop("block").schema).write.parquet(f"{folder}/block={b}")
-    _switch_partitions(spark, table, folder, blocks)
+    written = sorted(r.block for r in out.select("block").distinct().collect())
+    emptied = [b for b in blocks if b not in written]
+    if emptied:
+        # A touched block left with no rows loses its partition.
+        specs = ", ".join(f"PARTITION (block = {b})" for b in emptied)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    if written:
+        spread_by(out, ["block"]).write.partitionBy("block").parquet(folder)
+        _switch_partitions(spark, table, folder, written)
+    else:
+        spark.sql(f"REFRESH TABLE {table}")

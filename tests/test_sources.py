@@ -196,3 +196,50 @@ def test_partitioned_archive_rewrite_replaces_only_written_dates(spark, sf001):
     assert back.where("created_date <> DATE'2026-10-01' OR created_date IS NULL").count() == posts.count() - day.count()
     plan = back.where("created_date = DATE'2026-10-02'")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_snapshot_from_payloads_matches_python(spark, sf001):
+    pages = python_pages(sf001)
+    runs = {}
+    for p in duckdb.sql(f"SELECT run_id FROM '{sf001}/post_payloads.parquet'").fetchall():
+        runs[p[0]] = runs.get(p[0], 0) + 1
+    run_id = sorted(runs, key=lambda r: (-runs[r], r))[0]
+    as_of = duckdb.sql(f"SELECT max(as_of) FROM '{sf001}/handle_requests.parquet' WHERE run_id = {run_id}").fetchall()[0][0]
+    best = {}
+    for p in pages:
+        if p["run_id"] != run_id or p["http_status"] != 200 or p["page"] is None:
+            continue
+        for el in p["page"].get("data") or []:
+            t = py_time(el.get("created_at"))
+            if el.get("id") is None or t is None or not (as_of - dt.timedelta(days=7) <= t < as_of):
+                continue
+            key = (p["received_at"], p["page_id"])
+            if el["id"] not in best or key > best[el["id"]][0]:
+                pm = el.get("public_metrics") or {}
+                best[el["id"]] = (key, (el["id"], el.get("text"), el.get("author_id"),
+                                        pm.get("retweet_count") or 0, pm.get("like_count") or 0,
+                                        pm.get("reply_count") or 0, pm.get("quote_count") or 0,
+                                        el.get("lang"), t.replace(microsecond=0)))
+    want = sorted((v for _, v in best.values()), key=repr)
+    got = sorted((tuple(r) for r in payload_jobs.recent_snapshot_from_payloads(spark, sf001).collect()), key=repr)
+    assert got == want and len(got) > 0
+
+
+def test_streamed_pages_equal_batch_parse(spark, sf001):
+    from postsnap.streaming.payloads import read_ingested, start_payload_ingest
+
+    work = new_folder(spark, "ingest-test")
+    feed = f"{work}/feed"
+    payloads = spark.read.parquet(f"{sf001}/post_payloads.parquet")
+    # Deliver every page twice, in two batches, to check the page_id dedup.
+    payloads.coalesce(1).write.parquet(f"{feed}/a")
+    start_payload_ingest(spark, f"{feed}/*", f"{work}/out", f"{work}/cp", 1).awaitTermination()
+    payloads.coalesce(1).write.parquet(f"{feed}/b")
+    start_payload_ingest(spark, f"{feed}/*", f"{work}/out", f"{work}/cp", 1).awaitTermination()
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(read_ingested(spark, f"{work}/out")) == rows(payload_jobs.read_response_pages(spark, sf001))
+    assert rows(read_ingested(spark, f"{work}/out", "quarantine")) == rows(
+        payload_jobs.quarantine_bad_payloads(spark, sf001)
+    )
