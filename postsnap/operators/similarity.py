@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import nfc_text
+from ..runtime import checkpoint_frame
 
 
 def words_of(text: Column) -> Column:
@@ -53,6 +54,9 @@ def similar_pairs(
     shingled = shingled.withColumn("sh", F.array_sort("sh")).withColumn(
         "set_id", F.sha2(F.array_join("sh", "\u0002"), 256)
     )
+    # Several branches below read the shingle sets: compute them once and
+    # cut the lineage with a reliable checkpoint in the shared folder.
+    shingled = checkpoint_frame(shingled)
     # One row per distinct shingle set.
     sets = shingled.groupBy("set_id").agg(F.first("sh").alias("sh"))
     # MinHash: one row per (set, shingle), then one min aggregate per hash
@@ -64,7 +68,9 @@ def similar_pairs(
     band_keys = F.array(
         *[F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
     )
-    banded = sig.select("set_id", F.posexplode(band_keys).alias("band", "bucket")).join(sets, "set_id")
+    banded = checkpoint_frame(
+        sig.select("set_id", F.posexplode(band_keys).alias("band", "bucket")).join(sets, "set_id")
+    )
     a, b = banded.alias("a"), banded.alias("b")
     candidates = (
         a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))

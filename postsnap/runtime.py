@@ -104,12 +104,15 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_by(df: DataFrame, columns: list[str], spread: int = 8) -> DataFrame:
+def spread_by(df: DataFrame, columns: list[str], spread: int = 8, key: str | None = None) -> DataFrame:
     """Cluster rows by ``columns`` for a partitioned write, over ``spread`` tasks per value.
 
     Each output partition value (a day, a table) is written by up to
     ``spread`` tasks instead of one, so one large value (a busy day, the hot
     author's table) does not land in a single task; AQE merges the small ones.
+    The spread is a hash of ``key`` (all columns when not given), so a
+    retried task sends every row to the same place again.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    salted = [F.col(key)] if key else [F.col(c) for c in df.columns]
+    salt = F.pmod(F.xxhash64(*salted), F.lit(spread))
     return df.repartition(*[F.col(c) for c in columns], salt)

@@ -107,7 +107,7 @@ def write_posts_by_day(posts: DataFrame, path: str, replace_dates: bool = False)
     writes few partition files.
     """
     spark = posts.sparkSession
-    out = spread_by(with_created_date(posts), ["created_date"])
+    out = spread_by(with_created_date(posts), ["created_date"], key="id")
     writer = out.write.partitionBy("created_date")
     if replace_dates:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

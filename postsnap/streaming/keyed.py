@@ -80,7 +80,7 @@ def upsert_newest(
     current = spark.table(table).where(F.col("block").isin(blocks))
     merged = latest_versions(current.unionByName(incoming), key, order)
     folder = f"{root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    spread_by(merged, ["block"]).write.partitionBy("block").parquet(folder)
+    spread_by(merged, ["block"], key=key).write.partitionBy("block").parquet(folder)
     _switch_partitions(spark, table, folder, blocks)
     return blocks
 
@@ -101,7 +101,7 @@ def replace_blocks(
         specs = ", ".join(f"PARTITION (block = {b})" for b in emptied)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
     if written:
-        spread_by(out, ["block"]).write.partitionBy("block").parquet(folder)
+        spread_by(out, ["block"], key=cols[0]).write.partitionBy("block").parquet(folder)
         _switch_partitions(spark, table, folder, written)
     else:
         spark.sql(f"REFRESH TABLE {table}")
