@@ -1,7 +1,7 @@
 """Reading the input tables of a deployment from one folder of Parquet files.
 
 Each table is ``<tables_dir>/<name>.parquet``. Posts are read with the
-declared post schema; the small reference tables keep the schema in the file.
+declared post schema; the other tables keep the schema stored in their files.
 """
 
 from __future__ import annotations
