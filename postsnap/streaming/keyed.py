@@ -1,9 +1,11 @@
 """A keyed table of newest post versions, upserted one micro-batch at a time.
 
-The table is a catalog table partitioned by ``block``: the creation week
-encoded in a post's time-ordered id (its top bits count milliseconds), so a
-post always lands in the same partition and a batch of new fetches touches
-only a few recent blocks. Upserting a batch merges it with the current rows
+The table is a catalog table partitioned by ``block``: a span of creation
+time encoded in a post's time-ordered id (its top bits count milliseconds),
+optionally split into hash buckets of the id, so a post always lands in the
+same partition and a batch of new fetches touches only a few recent blocks.
+The default span (a week, one bucket) suits small archives; a large archive
+wants hour spans and several buckets so a touched block stays small. Upserting a batch merges it with the current rows
 of just the touched blocks (newest ``fetched_at`` wins), writes those blocks
 to a new folder named for the batch, and then points each touched partition
 at its new folder. Each partition switch is a single catalog update; a
@@ -22,16 +24,20 @@ from pyspark.sql import types as T
 from ..operators.versions import latest_versions
 from ..runtime import spread_by
 
-# Milliseconds per block (one week), and the bits below a time-ordered id's
-# millisecond timestamp.
-_MS_PER_BLOCK = 7 * 86_400_000
+# Bits below a time-ordered id's millisecond timestamp.
 _ID_TIME_SHIFT = 22
+_MS_PER_HOUR = 3_600_000
 
 
-def id_block(id_col: Column) -> Column:
-    """Partition block of a post id: its creation week (-1 for a non-numeric id)."""
+def id_block(id_col: Column, block_hours: int = 168, buckets: int = 1) -> Column:
+    """Partition block of a post id: its creation-time span and hash bucket.
+
+    A non-numeric id goes to block -1.
+    """
     n = id_col.try_cast("bigint")
-    return F.coalesce(F.floor(F.shiftright(n, _ID_TIME_SHIFT) / _MS_PER_BLOCK), F.lit(-1)).cast("bigint")
+    span = F.floor(F.shiftright(n, _ID_TIME_SHIFT) / F.lit(block_hours * _MS_PER_HOUR))
+    bucket = F.pmod(F.xxhash64(id_col), F.lit(buckets))
+    return F.coalesce(span * F.lit(buckets) + bucket, F.lit(-1)).cast("bigint")
 
 
 def _switch_partitions(spark: SparkSession, table: str, folder: str, blocks: list[int]) -> None:
@@ -70,10 +76,12 @@ def upsert_newest(
     root: str,
     key: str = "id",
     order: str = "fetched_at",
+    block_hours: int = 168,
+    buckets: int = 1,
 ) -> list[int]:
     """Merge ``rows`` into ``table`` keeping the newest row per key; return touched blocks."""
     cols = [f.name for f in spark.table(table).schema.fields if f.name != "block"]
-    incoming = rows.select(*cols).withColumn("block", id_block(F.col(key)))
+    incoming = rows.select(*cols).withColumn("block", id_block(F.col(key), block_hours, buckets))
     blocks = [r.block for r in incoming.select("block").distinct().collect()]
     if not blocks:
         return []

@@ -44,6 +44,8 @@ def start_recent_snapshot(
     days: int = 7,
     max_files_per_batch: int = 16,
     available_now: bool = True,
+    block_hours: int = 168,
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Start the stream; ``table`` receives the snapshot's sink rows keyed by tweet_id.
 
@@ -60,12 +62,13 @@ def start_recent_snapshot(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        blocks = upsert_newest(s, candidates, _could_match(batch, as_of, days), batch_id, f"{root}/candidates")
+        blocks = upsert_newest(s, candidates, _could_match(batch, as_of, days), batch_id, f"{root}/candidates",
+                               block_hours=block_hours, buckets=buckets)
         if not blocks:
             return
         newest = s.table(candidates).where(F.col("block").isin(blocks))
         inside = by_handle_keys(created_within(newest, as_of, days), keys)
-        rows = to_loaded_rows(inside).withColumn("block", id_block(F.col("tweet_id")))
+        rows = to_loaded_rows(inside).withColumn("block", id_block(F.col("tweet_id"), block_hours, buckets))
         replace_blocks(s, table, rows, blocks, batch_id, f"{root}/snapshot")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -42,7 +42,8 @@ def test_latest_versions_stream_restart(spark):
     for i, b in enumerate(batches()):
         _feed(spark, feed, i, b)
         all_rows += b
-        start_latest_versions(spark, f"{feed}/*", table, f"{work}/store", f"{work}/cp", 1).awaitTermination()
+        start_latest_versions(spark, f"{feed}/*", table, f"{work}/store", f"{work}/cp", 1,
+                              block_hours=1, buckets=3).awaitTermination()
     got = sorted(tuple(r) for r in spark.table(table).drop("block").collect())
     want = sorted(tuple(r) for r in latest_versions(spark.createDataFrame(all_rows, POST)).collect())
     assert got == want
