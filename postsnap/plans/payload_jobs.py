@@ -16,7 +16,6 @@ from ..sinks.staging import read_staged, stage
 from ..sinks.tables import create_if_needed, replace_rows
 from ..sources.payloads import PAGE_ROW_COLUMNS, decoded_pages, page_posts, page_quarantine
 from ..operators.filters import created_within
-from ..runtime import new_folder
 from . import inputs
 
 

@@ -2,11 +2,9 @@
 
 import datetime as dt
 import json
-import os
 import re
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from postsnap.plans import payload_jobs

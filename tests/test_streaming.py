@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from postsnap.operators.versions import latest_versions
 from postsnap.runtime import new_folder
