@@ -47,8 +47,13 @@ def page_elements(pages: DataFrame) -> DataFrame:
 
 def page_posts(payloads: DataFrame) -> DataFrame:
     """Typed post rows: one per element with an id and a readable ``created_at``."""
+    return posts_of_pages(decoded_pages(payloads))
+
+
+def posts_of_pages(pages: DataFrame) -> DataFrame:
+    """``page_posts`` over pages already decoded by ``decoded_pages``."""
     el = F.col("element")
-    rows = page_elements(decoded_pages(payloads)).select(
+    rows = page_elements(pages).select(
         "page_id",
         "request_id",
         "received_at",
@@ -79,7 +84,11 @@ def page_quarantine(payloads: DataFrame) -> DataFrame:
     than 200, else 'invalid_json'. Element rows of readable pages:
     'missing_id', else 'bad_created_at'.
     """
-    pages = decoded_pages(payloads)
+    return quarantine_of_pages(decoded_pages(payloads))
+
+
+def quarantine_of_pages(pages: DataFrame) -> DataFrame:
+    """``page_quarantine`` over pages already decoded by ``decoded_pages``."""
     page_level = pages.select(
         "page_id",
         F.lit(None).cast("int").alias("element_index"),

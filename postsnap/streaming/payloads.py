@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.payloads import PAGE_ROW_COLUMNS, page_posts, page_quarantine
+from ..sources.payloads import PAGE_ROW_COLUMNS, decoded_pages, posts_of_pages, quarantine_of_pages
 
 PAYLOAD = T.StructType(
     [
@@ -47,10 +47,15 @@ def start_payload_ingest(
         stream = stream.dropDuplicates(["page_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        page_posts(batch).select(*PAGE_ROW_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/posts/batch={batch_id}"
-        )
-        page_quarantine(batch).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        # Both outputs read the decoded batch; keep it for the two writes.
+        pages = decoded_pages(batch).persist()
+        try:
+            posts_of_pages(pages).select(*PAGE_ROW_COLUMNS).write.mode("overwrite").parquet(
+                f"{out_dir}/posts/batch={batch_id}"
+            )
+            quarantine_of_pages(pages).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
+        finally:
+            pages.unpersist()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
