@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame
 from ..functions.datetimes import as_of_text, window_start
 from ..schemas import POST_FETCHED
 
-_ARROW = pa.schema(
-    [
-        pa.field(f.name, pa.timestamp("us") if f.name == "created_at" else
-                 (pa.int32() if f.dataType.typeName() == "integer" else pa.string()))
-        for f in POST_FETCHED.fields
-    ]
-)
+# Arrow types of the fetched-post columns (Spark's TIMESTAMP_NTZ is a
+# zone-less microsecond timestamp in Arrow).
+_ARROW_TYPES = {"string": pa.string(), "integer": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW = pa.schema([pa.field(f.name, _ARROW_TYPES[f.dataType.typeName()]) for f in POST_FETCHED.fields])
 
 
 def _to_batch(rows: list[dict]) -> pa.RecordBatch:

@@ -2,9 +2,11 @@
 
 import datetime as dt
 import json
+import os
 import re
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from postsnap.plans import payload_jobs
@@ -241,3 +243,33 @@ def test_streamed_pages_equal_batch_parse(spark, sf001):
     assert rows(read_ingested(spark, f"{work}/out", "quarantine")) == rows(
         payload_jobs.quarantine_bad_payloads(spark, sf001)
     )
+
+
+class MarkingClient(RecordingClient):
+    """Records each construction as a file, to count clients per task."""
+
+    def __init__(self, posts, marks):
+        super().__init__(posts)
+        import uuid as _uuid
+
+        open(os.path.join(marks, _uuid.uuid4().hex), "w").close()
+
+
+def test_one_client_per_task_and_failures_fail_the_job(spark):
+    import tempfile as _tempfile
+
+    t0 = dt.datetime(2024, 1, 11)
+    posts = [dict(id=str(i), text="x", author_id="1", username=f"user_{i % 5}", retweet_count=1,
+                  like_count=2, reply_count=3, quote_count=4, created_at=t0, lang="en") for i in range(50)]
+    marks = _tempfile.mkdtemp(prefix="clients-")
+    handles = spark.createDataFrame([(f"user_{i}",) for i in range(5)] + [("nobody",)], "handle string")
+    out = fetch_posts(search_requests(handles), lambda: MarkingClient(posts, marks), "2024-01-12 00:00:00", partitions=2)
+    assert out.count() == 50
+    assert len(os.listdir(marks)) <= 2
+
+    class Failing(RecordingClient):
+        def search(self, query, start, end):
+            raise RuntimeError("service unavailable")
+
+    with pytest.raises(Exception):
+        fetch_posts(search_requests(handles), lambda: Failing(posts), "2024-01-12 00:00:00").collect()
