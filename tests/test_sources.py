@@ -52,6 +52,11 @@ def py_time(text):
     return t
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def pages_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 def python_pages(tables):
     rows = duckdb.sql(f"SELECT DISTINCT * FROM '{tables}/post_payloads.parquet'").fetchall()
     cols = ["page_id", "run_id", "request_id", "query", "pagination_token", "http_status", "received_at", "body"]
@@ -68,8 +73,8 @@ def python_pages(tables):
     return out
 
 
-def test_read_response_pages_and_quarantine(spark, sf001):
-    pages = python_pages(sf001)
+def test_read_response_pages_and_quarantine(spark, pages_dir):
+    pages = python_pages(pages_dir)
     want_rows, want_q = [], []
     for p in pages:
         if p["http_status"] != 200:
@@ -91,9 +96,9 @@ def test_read_response_pages_and_quarantine(spark, sf001):
             want_rows.append((p["page_id"], p["request_id"], el["id"], el.get("text"), el.get("author_id"),
                               users.get(el.get("author_id")), pm.get("retweet_count"), pm.get("like_count"),
                               pm.get("reply_count"), pm.get("quote_count"), el.get("lang"), t))
-    got = [tuple(r) for r in payload_jobs.read_response_pages(spark, sf001).collect()]
+    got = [tuple(r) for r in payload_jobs.read_response_pages(spark, pages_dir).collect()]
     assert sorted(got, key=repr) == sorted(want_rows, key=repr)
-    got_q = [tuple(r) for r in payload_jobs.quarantine_bad_payloads(spark, sf001).collect()]
+    got_q = [tuple(r) for r in payload_jobs.quarantine_bad_payloads(spark, pages_dir).collect()]
     assert sorted(got_q, key=repr) == sorted(want_q, key=repr)
 
 
@@ -122,12 +127,12 @@ def python_chains(pages):
     return out
 
 
-def test_page_chain_order_and_fetch_audit(spark, sf001):
-    pages = python_pages(sf001)
+def test_page_chain_order_and_fetch_audit(spark, pages_dir):
+    pages = python_pages(pages_dir)
     want = python_chains(pages)
-    got = {r.page_id: tuple(r) for r in payload_jobs.page_chain_order(spark, sf001).collect()}
+    got = {r.page_id: tuple(r) for r in payload_jobs.page_chain_order(spark, pages_dir).collect()}
     assert got == want
-    audit = {r.request_id: r for r in payload_jobs.client_fetch_audit(spark, sf001).collect()}
+    audit = {r.request_id: r for r in payload_jobs.client_fetch_audit(spark, pages_dir).collect()}
     for rid in {p["request_id"] for p in pages}:
         mine = [p for p in pages if p["request_id"] == rid]
         ok = [p for p in mine if p["http_status"] == 200]
@@ -198,13 +203,13 @@ def test_partitioned_archive_rewrite_replaces_only_written_dates(spark, sf001):
     assert "PartitionFilters" in plan
 
 
-def test_snapshot_from_payloads_matches_python(spark, sf001):
-    pages = python_pages(sf001)
+def test_snapshot_from_payloads_matches_python(spark, pages_dir):
+    pages = python_pages(pages_dir)
     runs = {}
-    for p in duckdb.sql(f"SELECT run_id FROM '{sf001}/post_payloads.parquet'").fetchall():
+    for p in duckdb.sql(f"SELECT run_id FROM '{pages_dir}/post_payloads.parquet'").fetchall():
         runs[p[0]] = runs.get(p[0], 0) + 1
     run_id = sorted(runs, key=lambda r: (-runs[r], r))[0]
-    as_of = duckdb.sql(f"SELECT max(as_of) FROM '{sf001}/handle_requests.parquet' WHERE run_id = {run_id}").fetchall()[0][0]
+    as_of = duckdb.sql(f"SELECT max(as_of) FROM '{pages_dir}/handle_requests.parquet' WHERE run_id = {run_id}").fetchall()[0][0]
     best = {}
     for p in pages:
         if p["run_id"] != run_id or p["http_status"] != 200 or p["page"] is None:
@@ -221,7 +226,7 @@ def test_snapshot_from_payloads_matches_python(spark, sf001):
                                         pm.get("reply_count") or 0, pm.get("quote_count") or 0,
                                         el.get("lang"), t.replace(microsecond=0)))
     want = sorted((v for _, v in best.values()), key=repr)
-    got = sorted((tuple(r) for r in payload_jobs.recent_snapshot_from_payloads(spark, sf001).collect()), key=repr)
+    got = sorted((tuple(r) for r in payload_jobs.recent_snapshot_from_payloads(spark, pages_dir).collect()), key=repr)
     assert got == want and len(got) > 0
 
 
