@@ -72,3 +72,21 @@ def test_client_path_equals_archive_path(spark):
             spark, source=source, handles=handles, table=table, staging_dir=new_folder(spark, "s"),
             document=DOC, table_root=root, as_of="2024-01-12 00:00:00").collect())))
     assert outs[0] == outs[1] and len(outs[0]) > 0
+
+
+def test_json_archive_source_equals_parquet_source(spark, sf001):
+    from postsnap.sources.archive import write_json_posts
+
+    posts = spark.read.schema(POST).parquet(f"{sf001}/posts.parquet")
+    folder = new_folder(spark, "json-archive")
+    write_json_posts(posts, folder)
+    doc = spark.read.parquet(f"{sf001}/sink_schemas.parquet").where("schema_id = 1").first().document
+    handles = spark.read.parquet(f"{sf001}/handle_requests.parquet").select("handle")
+    outs = []
+    for source, fmt in ((f"{sf001}/posts.parquet", "parquet"), (folder, "json")):
+        table, root = fresh_table(spark)
+        outs.append(sorted(map(tuple, refresh_snapshot(
+            spark, source=source, source_format=fmt, handles=handles, table=table,
+            staging_dir=new_folder(spark, "s"), document=doc, table_root=root,
+            as_of="2026-11-15 00:00:00").collect())))
+    assert outs[0] == outs[1] and len(outs[0]) > 0
