@@ -91,13 +91,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library made itself earlier in the same run."""
-    fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def checkpoint_frame(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     work_root(df.sparkSession)
