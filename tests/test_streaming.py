@@ -7,7 +7,7 @@ from postsnap.operators.versions import latest_versions
 from postsnap.runtime import new_folder
 from postsnap.schemas import POST
 from postsnap.streaming.latest import start_latest_versions
-from postsnap.streaming.snapshot import start_recent_snapshot
+from postsnap.streaming.snapshot import snapshot_rows, start_recent_snapshot
 from postsnap.streaming.windowed import start_hourly_counts
 
 T0 = dt.datetime(2024, 1, 11)
@@ -57,7 +57,7 @@ def test_snapshot_stream_removes_leavers(spark):
         _feed(spark, feed, i, b)
         start_recent_snapshot(spark, f"{feed}/*", handles, "2024-01-12 00:00:00", table, work,
                               f"{work}/cp", max_files_per_batch=1).awaitTermination()
-    got = {r.tweet_id: r.like_count for r in spark.table(table).collect()}
+    got = {r.tweet_id: r.like_count for r in snapshot_rows(spark, table).collect()}
     assert got == {str(ID0 + 1): 2, str(ID0 + 3): 9, str(ID0 + 4): 1}
 
 
