@@ -17,7 +17,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,11 +116,13 @@ NUMERIC_FEATURES = [
 ]
 
 
-def predict_likes(latest: DataFrame, accounts: DataFrame, iterations: int = 20) -> DataFrame:
+def predict_likes(latest: DataFrame, accounts: DataFrame, trees: int = 30, depth: int = 8) -> DataFrame:
     """Predicted final like count (>= 0) for every post.
 
-    Gradient-boosted trees on ln(1 + likes), fitted on labelled posts that
-    are not held out; the prediction is mapped back with exp(x) - 1.
+    A random forest on ln(1 + likes), fitted on labelled posts that are not
+    held out; the prediction is mapped back with exp(x) - 1. All trees grow
+    together, one distributed pass per level, so the fit costs ``depth``
+    passes over the data whatever the number of trees.
     """
     feats = like_features(latest, accounts).withColumn(
         "label", F.log1p(F.col("like_count").cast("double"))
@@ -128,9 +130,11 @@ def predict_likes(latest: DataFrame, accounts: DataFrame, iterations: int = 20)
     lang_index = StringIndexer(inputCol="lang_code", outputCol="lang_index", handleInvalid="keep")
     lang_hot = OneHotEncoder(inputCols=["lang_index"], outputCols=["lang_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=NUMERIC_FEATURES + ["lang_vec"], outputCol="features")
-    gbt = GBTRegressor(maxIter=iterations, maxDepth=5, stepSize=0.1, seed=7, featuresCol="features")
+    forest = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, subsamplingRate=0.8, seed=7, featuresCol="features"
+    )
     train = feats.where(F.col("like_count").isNotNull() & ~held_out())
-    model = Pipeline(stages=[lang_index, lang_hot, assemble, gbt]).fit(train)
+    model = Pipeline(stages=[lang_index, lang_hot, assemble, forest]).fit(train)
     scored = model.transform(feats)
     return scored.select(
         "id",
