@@ -97,3 +97,25 @@ def hashtag_daily_counts(latest: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(hashtags(nfc_text(F.col("text"))))).alias("tag"),
     )
     return tags.groupBy("day", "tag").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def fetch_lag(posts: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """How long after creation each author's posts reached the archive.
+
+    Per post: its first fetch and the creation time of its newest version;
+    per author: posts with a known time, mean and largest lag in hours, and
+    the share first fetched ``late_hours`` or more after creation. Two
+    aggregations (by post, then by author), both partial-aggregated.
+    """
+    per_post = posts.groupBy("id").agg(
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max_by("created_at", "fetched_at").alias("created_at"),
+        F.max_by("author_id", "fetched_at").alias("author_id"),
+    ).where(F.col("created_at").isNotNull())
+    lag = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("first_fetched_at")) / F.lit(3.6e9)
+    return per_post.withColumn("_lag", lag).groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("_lag").alias("mean_lag_hours"),
+        F.max("_lag").alias("max_lag_hours"),
+        F.avg((F.col("_lag") >= F.lit(late_hours)).cast("double")).alias("late_share"),
+    )

@@ -177,3 +177,24 @@ def like_count_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     accounts = inputs.table(spark, tables_dir, "accounts")
     return predict_likes(_latest(spark, tables_dir), accounts).select("id", "predicted_likes")
+
+
+def archive_fetch_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per author: how long after creation its posts were first archived."""
+    return agg.fetch_lag(inputs.posts(spark, tables_dir))
+
+
+ARCHIVE_FETCH_LAG_SQL = """
+WITH per_post AS (
+  SELECT id, min(fetched_at) AS first_fetched_at,
+         arg_max_null(created_at, fetched_at) AS created_at,
+         arg_max_null(author_id, fetched_at) AS author_id
+  FROM posts GROUP BY id
+), lag AS (
+  SELECT author_id, date_diff('microsecond', created_at, first_fetched_at) / 3.6e9 AS lag
+  FROM per_post WHERE created_at IS NOT NULL
+)
+SELECT author_id, count(*) AS posts, avg(lag) AS mean_lag_hours, max(lag) AS max_lag_hours,
+       avg(CASE WHEN lag >= 24.0 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM lag GROUP BY author_id
+"""
