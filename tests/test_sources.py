@@ -278,3 +278,51 @@ def test_one_client_per_task_and_failures_fail_the_job(spark):
 
     with pytest.raises(Exception):
         fetch_posts(search_requests(handles), lambda: Failing(posts), "2024-01-12 00:00:00").collect()
+
+
+def test_body_decoding_matches_python(spark, pages_dir):
+    want = sorted(
+        (pid, bytes(body).decode("utf-8", "replace"))
+        for pid, body in duckdb.sql(f"SELECT page_id, body FROM '{pages_dir}/post_payloads.parquet'").fetchall()
+    )
+    from postsnap.plans.archive_jobs import text_utf8_normalize
+
+    got = sorted(tuple(r) for r in text_utf8_normalize(spark, pages_dir).collect())
+    assert got == want
+
+
+def python_document_check(document):
+    """The document checks in plain Python, first failure wins."""
+    try:
+        doc = json.loads(document)
+    except ValueError:
+        return "bad_json", False
+    fields = doc.get("fields") if isinstance(doc, dict) else None
+    if not isinstance(fields, list) or not all(
+        isinstance(f, dict) and isinstance(f.get("name"), str) and isinstance(f.get("type"), str) for f in fields
+    ):
+        return "bad_json", False
+    names = [f["name"].lower() for f in fields]
+    if len(set(names)) < len(names):
+        return "duplicate_field", False
+    if any(f["type"].upper() not in ("STRING", "INTEGER", "DATETIME") for f in fields):
+        return "unknown_type", False
+    if any(f.get("mode") is not None and f["mode"].upper() not in ("NULLABLE", "REQUIRED") for f in fields):
+        return "unknown_mode", False
+    sink = {"tweet_id": "STRING", "tweet": "STRING", "author_id": "STRING", "retweet_count": "INTEGER",
+            "like_count": "INTEGER", "reply_count": "INTEGER", "quote_count": "INTEGER", "lang": "STRING",
+            "created_at": "DATETIME"}
+    by_name = {f["name"].lower(): f for f in fields}
+    fits = all(n in by_name and by_name[n]["type"].upper() == t for n, t in sink.items()) and all(
+        f["name"].lower() in sink or (f.get("mode") or "NULLABLE").upper() == "NULLABLE" for f in fields
+    )
+    return None, fits
+
+
+def test_schema_documents_match_python(spark, sf001):
+    from postsnap.plans.sink_jobs import validate_schema_documents
+
+    docs = duckdb.sql(f"SELECT schema_id, document FROM '{sf001}/sink_schemas.parquet'").fetchall()
+    want = {sid: python_document_check(doc) for sid, doc in docs}
+    got = {r.schema_id: (r.reason, r.fits) for r in validate_schema_documents(spark, sf001).collect()}
+    assert got == want
