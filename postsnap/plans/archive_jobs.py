@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.datetimes import format_unpadded
-from ..functions.text import utf8_text
 from ..operators.filters import by_handles, created_within
 from ..operators.projections import to_records, to_sink_rows
 from ..operators.versions import distinct_rows, fetch_growth, latest_versions
@@ -62,12 +61,6 @@ SELECT id, strftime(created_at, '%Y-%-m-%-d %-H:%-M:%-S') AS created_at FROM pos
 """
 
 
-def text_utf8_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw response body decoded as UTF-8, malformed bytes as U+FFFD."""
-    pages = inputs.table(spark, tables_dir, "post_payloads")
-    return pages.select("page_id", utf8_text(F.col("body")).alias("body_text"))
-
-
 def filter_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived posts written under any requested handle (whole name, any case)."""
     requests = inputs.table(spark, tables_dir, "handle_requests")

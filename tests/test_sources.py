@@ -285,9 +285,7 @@ def test_body_decoding_matches_python(spark, pages_dir):
         (pid, bytes(body).decode("utf-8", "replace"))
         for pid, body in duckdb.sql(f"SELECT page_id, body FROM '{pages_dir}/post_payloads.parquet'").fetchall()
     )
-    from postsnap.plans.archive_jobs import text_utf8_normalize
-
-    got = sorted(tuple(r) for r in text_utf8_normalize(spark, pages_dir).collect())
+    got = sorted(tuple(r) for r in payload_jobs.text_utf8_normalize(spark, pages_dir).collect())
     assert got == want
 
 
