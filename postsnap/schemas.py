@@ -1,6 +1,8 @@
 """Declared schemas of the tables and records this library reads and writes.
 
-Nothing is ever inferred: every read names one of these schemas.
+Archives (Parquet or JSON lines), response-page bodies, schema documents and
+staged files are always read with one of these schemas, never an inferred
+one; the small side tables use the schema stored in their Parquet files.
 """
 
 from __future__ import annotations
