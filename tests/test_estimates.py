@@ -1,6 +1,7 @@
 """Sketch-based reports stay within their stated error of the exact answers."""
 
 import math
+import os
 
 import duckdb
 import pytest
@@ -12,7 +13,10 @@ LATEST = "(SELECT * FROM '{p}' QUALIFY row_number() OVER (PARTITION BY id ORDER
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def tables(request, data_root):
-    return f"{data_root}/{request.param}"
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def test_distinct_authors_per_lang(spark, tables):

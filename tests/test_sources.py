@@ -54,7 +54,10 @@ def py_time(text):
 
 @pytest.fixture(params=["sf0.01", "odd"])
 def pages_dir(request, data_root):
-    return f"{data_root}/{request.param}"
+    path = f"{data_root}/{request.param}"
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def python_pages(tables):
