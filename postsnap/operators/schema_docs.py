@@ -45,6 +45,10 @@ def strict_json(text: Column, schema: T.DataType) -> Column:
     return F.when(F.size(wrapped) == 1, wrapped.getItem(0))
 
 
+def _is_json_string(element: Column, path: str) -> Column:
+    return F.coalesce(F.schema_of_variant(F.variant_get(element, path, "variant")) == "STRING", F.lit(False))
+
+
 def document_checks(documents: DataFrame, column: str = "document") -> DataFrame:
     """Add ``reason`` (first failed check, or null) and ``fields`` to each document row.
 
@@ -54,10 +58,15 @@ def document_checks(documents: DataFrame, column: str = "document") -> DataFrame
     """
     doc = strict_json(F.col(column), SCHEMA_DOCUMENT)
     fields = doc.getField("fields")
+    # from_json turns a JSON number into text; the JSON types of each name and
+    # type are checked on the document parsed as a VARIANT instead.
+    raw_fields = F.try_variant_get(F.try_parse_json(F.col(column)), "$.fields", "array<variant>")
+    texts = F.forall(raw_fields, lambda x: _is_json_string(x, "$.name") & _is_json_string(x, "$.type"))
     well_formed = (
         doc.isNotNull()
         & fields.isNotNull()
         & F.forall(fields, lambda f: f.isNotNull() & f["name"].isNotNull() & f["type"].isNotNull())
+        & F.coalesce(texts, F.lit(False))
     )
     names = F.transform(fields, lambda f: F.lower(f["name"]))
     duplicate = F.size(F.array_distinct(names)) < F.size(names)

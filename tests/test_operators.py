@@ -118,6 +118,8 @@ def test_apply_schema_by_name_and_strict(spark):
         ('{"fields": [{"name": "a", "type": "STRING"', "bad_json"),
         ('{"fields": [{"name": "a", "type": "STRING"}]} x', "bad_json"),
         ('[1, 2]', "bad_json"),
+        ('{"fields": [{"name": 1, "type": "STRING"}]}', "bad_json"),
+        ('{"fields": [{"name": "a"}]}', "bad_json"),
     ],
 )
 def test_document_checks(spark, doc, reason):
