@@ -143,3 +143,17 @@ def test_document_fits(spark):
     got = {r.schema_id: (r.reason, r.fits) for r in validate_documents(df).collect()}
     assert got == {1: (None, True), 2: (None, True), 3: (None, True), 4: (None, False),
                    5: (None, False), 6: ("unknown_type", False)}
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_bad_values_raise_in_either_ansi_mode(spark, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        fields = parse_document(spark, DOC)
+        for col, bad in (("like_count", "n/a"), ("like_count", "1.5"), ("created_at", "2021-2-30 0:0:0")):
+            rows = spark.createDataFrame([("1", bad)], f"tweet_id string, {col} string")
+            with pytest.raises(Exception):
+                apply_schema(rows, fields).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
