@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ..functions.datetimes import truncate_to_seconds
 from ..functions.text import utf8_text
+from ..operators.filters import created_within
 from ..operators.pages import page_chains
 from ..operators.schema_docs import document_struct, parse_document
+from ..runtime import checkpoint_frame
 from ..schemas import COUNT_COLUMNS, SINK
 from ..sinks.staging import read_staged, stage
 from ..sinks.tables import create_if_needed, replace_rows
 from ..sources.payloads import PAGE_ROW_COLUMNS, decoded_pages, page_posts, page_quarantine
-from ..operators.filters import created_within
 from . import inputs
 
 
@@ -49,22 +50,34 @@ def page_chain_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per fetch: pages, throttled and unreadable pages, posts returned, completeness."""
+    """Per fetch: pages, throttled and unreadable pages, posts returned, completeness.
+
+    Bodies are decoded and parsed once into a narrow per-page summary
+    (checkpointed), from which both the counts and the pagination chains are
+    computed.
+    """
     pages = decoded_pages(inputs.table(spark, tables_dir, "post_payloads"))
-    ok = F.col("http_status") == 200
     posts_on_page = F.size(
         F.filter(F.coalesce(F.col("page")["data"], F.array()), lambda e: e["id"].isNotNull())
     )
-    per_request = pages.groupBy("request_id").agg(
+    summary = checkpoint_frame(
+        pages.select(
+            "request_id", "run_id", "page_id", "http_status", "pagination_token",
+            F.col("page")["meta"]["next_token"].alias("next_token"),
+            F.col("page").isNotNull().alias("readable"),
+            posts_on_page.alias("posts_on_page"),
+        )
+    )
+    ok = F.col("http_status") == 200
+    per_request = summary.groupBy("request_id").agg(
         F.max("run_id").alias("run_id"),
         F.count(F.when(ok, 1)).alias("pages"),
         F.count(F.when(F.col("http_status") == 429, 1)).alias("throttled"),
-        F.count(F.when(ok & F.col("page").isNull(), 1)).alias("unreadable"),
-        F.sum(F.when(ok & F.col("page").isNotNull(), posts_on_page).otherwise(0)).cast("bigint").alias("posts"),
-    )
-    complete = page_chains(_readable(spark, tables_dir)).groupBy("request_id").agg(
-        F.max("complete").alias("complete")
+        F.count(F.when(ok & ~F.col("readable"), 1)).alias("unreadable"),
+        F.sum(F.when(ok & F.col("readable"), F.col("posts_on_page")).otherwise(0)).cast("bigint").alias("posts"),
     )
+    readable = summary.where(ok & F.col("readable"))
+    complete = page_chains(readable).groupBy("request_id").agg(F.max("complete").alias("complete"))
     return per_request.join(complete, "request_id", "left").select(
         "request_id", "run_id",
         F.col("pages").cast("bigint").alias("pages"),
