@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import exact_dedup, simhash
+from postsnap.llm import exact_dedup, packing, simhash, substring_dedup
+from postsnap.llm.token_ids import default_tokenizer
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -38,3 +39,16 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id among its near copies."""
     groups = simhash.group_near_duplicates(_documents(spark, tables), shingle_words=3, max_bits=2)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What stays of every document once passages of 50 words that earlier documents have are gone."""
+    cleaned = substring_dedup.remove_repeated_passages(_documents(spark, tables), window=50)
+    words = F.regexp_replace(F.btrim(F.coalesce("kept_text", F.lit("")), F.lit(" \t\n\x0b\f\r")), "[ \\x09-\\x0D]+", " ")
+    return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The place of every document, or piece of a long one, in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(_documents(spark, tables), default_tokenizer(), capacity=2048, end_id=0)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
