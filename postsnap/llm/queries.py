@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import exact_dedup, packing, simhash, substring_dedup
+from postsnap.llm import bpe, exact_dedup, packing, simhash, substring_dedup
 from postsnap.llm.token_ids import default_tokenizer
 
 
@@ -52,3 +52,14 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every document, or piece of a long one, in training sequences of 2048 tokens."""
     pieces = packing.token_pieces(_documents(spark, tables), default_tokenizer(), capacity=2048, end_id=0)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    encoded = _documents(spark, tables).select("doc_id", bpe.encode(F.col("text"), default_tokenizer()).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), default_tokenizer()), 256).alias("decoded_sha256"),
+    )
