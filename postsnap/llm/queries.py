@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import bpe, exact_dedup, packing, simhash, substring_dedup
+from postsnap.llm import bpe, exact_dedup, packing, simhash, substring_dedup, token_files
 from postsnap.llm.token_ids import default_tokenizer
+from postsnap.runtime import new_folder
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,3 +64,12 @@ def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), default_tokenizer()), 256).alias("decoded_sha256"),
     )
+
+
+def documents_from_token_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Position, length and checksum of every document, read back from compressed token files."""
+    path = new_folder(spark, "token-files")
+    token_files.write_token_files(_documents(spark, tables), path, default_tokenizer(), end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
