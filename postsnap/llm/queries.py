@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import bpe, exact_dedup, packing, simhash, substring_dedup, token_files
+from postsnap.llm import bpe, exact_dedup, language_id, packing, simhash, substring_dedup, token_files
 from postsnap.llm.token_ids import default_tokenizer
 from postsnap.runtime import new_folder
 
@@ -73,3 +73,12 @@ def documents_from_token_files(spark: SparkSession, tables: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.train(docs.where(~held_out).withColumnRenamed("doc_id", "id"))
+    predicted = docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), model).alias("found"))
+    return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
