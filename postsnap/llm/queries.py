@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import bpe, exact_dedup, language_id, packing, simhash, substring_dedup, token_files
+from postsnap.llm import bpe, exact_dedup, language_id, neighbours, packing, simhash, substring_dedup, token_files
 from postsnap.llm.token_ids import default_tokenizer
 from postsnap.runtime import new_folder
 
@@ -82,3 +82,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     model = language_id.train(docs.where(~held_out).withColumnRenamed("doc_id", "id"))
     predicted = docs.select("doc_id", held_out.alias("held_out"), language_id.predict(F.col("text"), model).alias("found"))
     return predicted.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
