@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import bpe, exact_dedup, language_id, neighbours, packing, simhash, substring_dedup, token_files
+from postsnap.llm import bpe, exact_dedup, language_id, language_model, neighbours, packing, simhash, substring_dedup, token_files
 from postsnap.llm.token_ids import default_tokenizer
 from postsnap.runtime import new_folder
 
@@ -88,3 +88,11 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     vectors = spark.read.parquet(f"{tables}/embeddings.parquet").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The probability of every document, learnt from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    docs = _documents(spark, tables).withColumn("is_training", F.coalesce(~held_out, F.lit(True)))
+    scores = language_model.score_documents(docs)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scores.columns[1:])
