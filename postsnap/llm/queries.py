@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import bpe, exact_dedup, language_id, language_model, neighbours, packing, simhash, substring_dedup, token_files
+from postsnap.llm import bpe, exact_dedup, importance, language_id, language_model, neighbours, packing, simhash, substring_dedup, token_files
 from postsnap.llm.token_ids import default_tokenizer
 from postsnap.runtime import new_folder
 
@@ -96,3 +96,12 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables).withColumn("is_training", F.coalesce(~held_out, F.lit(True)))
     scores = language_model.score_documents(docs)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), *scores.columns[1:])
+
+
+def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """A sample of documents that read like those labelled good, as large as the labels' share of good ones."""
+    docs = _documents(spark, tables)
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("quality is not null").select("doc_id", "quality")
+    share = labels.agg(F.avg("quality")).first()[0] or 0.0
+    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select("text")
+    return importance.resample(docs, good, share)
