@@ -9,11 +9,10 @@ from postsnap.runtime import checkpoint_frame
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest reachable node) for all linked nodes.
+    """``node`` and ``component``, its smallest reachable node, for every node that reaches a smaller one.
 
-    ``links`` has two columns of node numbers in any order. Nodes that are
-    linked to nothing but themselves are not returned; links with a null end
-    are ignored.
+    ``links`` has two columns of node numbers in any order. Links with a null
+    end are ignored.
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond"), which need a number of passes that

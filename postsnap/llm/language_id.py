@@ -88,8 +88,8 @@ def train(labelled: DataFrame, per_language: int = 400) -> Model:
 
     rows = labelled.join(F.broadcast(chosen), "id").select("id", "lang", grams("text").alias("grams")).collect()
     rows.sort(key=lambda r: (crc32(r.grams), r.lang))  # mixes the languages, alike in every run
-    packed = np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), -1)
-    return fit(np.unpackbits(packed, axis=1).astype(bool) if rows else np.zeros((0, 1 << GRAM_BITS), bool), [r.lang for r in rows])
+    packed = np.frombuffer(b"".join(r.grams for r in rows), np.uint8).reshape(len(rows), (1 << GRAM_BITS) // 8)
+    return fit(np.unpackbits(packed, axis=1).astype(bool), [r.lang for r in rows])
 
 
 def predict(text: Column, model: Model) -> Column:
