@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-CACHED = 500_000
+CACHED = 300_000
 
 
 class FragmentEncoder(dict):

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsnap.llm.batches import limit_batches
 from postsnap.runtime import checkpoint_frame
 
 BUCKETS = 1 << 14
@@ -61,6 +62,7 @@ def resample(
     summed over the document; null and blank texts have weight 0 and are never
     kept. Repeated rows have equal weights and noise, and are numbered apart.
     """
+    limit_batches(docs.sparkSession)
     log = [np.log((n + 1) / (n + 1).sum()) for n in (_totals(target), _totals(docs.select(text_column)))]
     ratio = log[0] - log[1]
 

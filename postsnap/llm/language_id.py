@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsnap.llm.batches import limit_batches
+
 LONGEST = 3
 GRAM_BITS = 15
 BLOCK = 1 << 20
@@ -77,6 +79,7 @@ def train(labelled: DataFrame, per_language: int = 400) -> Model:
     ``labelled`` has the columns ``id``, ``text`` and ``lang``; rows where one
     of them is null are left out.
     """
+    limit_batches(labelled.sparkSession)
     labelled = labelled.select("id", "text", "lang").dropna()
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     ranked = labelled.select("id", "lang", F.row_number().over(order).alias("rank"))

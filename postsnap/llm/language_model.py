@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsnap.llm.batches import limit_batches
 from postsnap.runtime import checkpoint_frame
 
 KNOWN_WORDS = 200_000
@@ -182,6 +183,7 @@ def score_documents(
     training), ``train_tokens``, ``base_score`` (by frequency alone) and ``score``. A null text is empty
     and has only its end. Repeated rows are scored each.
     """
+    limit_batches(docs.sparkSession)
     training = docs.where(F.col(is_training)).select(text_column)
     counts = checkpoint_frame(count_words(training))
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postsnap.llm.batches import limit_batches
 from postsnap.llm.token_ids import token_ids
 from postsnap.runtime import checkpoint_frame
 
@@ -40,6 +41,7 @@ def token_pieces(
     before it), ``length`` and ``ids`` (little-endian unsigned 32-bit numbers).
     A null or empty text is a piece that holds only ``end_id``.
     """
+    limit_batches(docs.sparkSession)
     width = 4 * capacity
     ended = docs.select(
         F.col(id_column).alias("doc_id"),

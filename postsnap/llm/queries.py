@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postsnap.llm import bpe, exact_dedup, importance, language_id, language_model, neighbours, packing, simhash, substring_dedup, token_files
+from postsnap.llm.batches import limit_batches
 from postsnap.llm.token_ids import default_tokenizer
 from postsnap.runtime import new_folder
 
@@ -57,6 +58,7 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
+    limit_batches(spark)
     encoded = _documents(spark, tables).select("doc_id", bpe.encode(F.col("text"), default_tokenizer()).alias("ids"))
     return encoded.select(
         "doc_id",

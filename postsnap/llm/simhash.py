@@ -31,6 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postsnap.llm.batches import limit_batches
 from postsnap.llm.components import connected_components
 from postsnap.runtime import checkpoint_frame
 
@@ -150,6 +151,7 @@ def group_near_duplicates(
     """
     if max_bits not in (0, MAX_BITS):
         raise ValueError(f"max_bits must be 0 or {MAX_BITS}, not {max_bits}")
+    limit_batches(docs.sparkSession)
     printed = checkpoint_frame(
         docs.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle_words).alias("fingerprint"))
     )

@@ -28,6 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postsnap.llm.batches import limit_batches
+
 WINDOW_WORDS = 50
 ANCHOR_WORDS = 10
 SLICE_BYTES = 1 << 22  # text hashed at a time, unless a single text is longer
@@ -166,6 +168,7 @@ def remove_repeated_passages(
     takes from the other. Texts shorter than ``window`` words stay whole. An
     empty table gives no rows.
     """
+    limit_batches(docs.sparkSession)
     hashes = pa.list_(pa.int64())
     result = pa.struct({"kept_text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
 

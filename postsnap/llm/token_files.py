@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postsnap.llm.batches import limit_batches
 from postsnap.llm.token_ids import word_ids
 
 BLOCK_TOKENS = 1 << 20
@@ -105,6 +106,7 @@ def write_token_files(
     are all written. A null or empty text has only ``end_id``. An empty table
     gives a folder without blocks.
     """
+    limit_batches(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
 
 
 def default_tokenizer() -> str:
