@@ -13,13 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Load text of a time: year-month-day hour:minute:second, no padding or fraction.
+LOAD_PATTERN = r"^\d{1,4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}\z"
 UNPADDED_FORMAT = "%d-%d-%d %d:%d:%d"
 
 # ISO-8601 date and time, joined by T or a space, with an optional fraction
 # and an optional zone (Z or an offset such as +02:00 / -0530).
 ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)"
-    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(Z|[+-](?:0\d|1[0-8])(?::?[0-5]\d)?)?\z"
 )
 
 
@@ -42,10 +43,14 @@ def format_unpadded(c: Column) -> Column:
 def parse_load_text(c: Column, what: str = "DATETIME") -> Column:
     """Read load text back as a zone-less time, raising on text that is no time.
 
-    Null stays null. Text such as ``'n/a'`` or ``'2021-2-30 0:0:0'`` fails the
-    query whatever the session's ANSI setting.
+    Null stays null. Text such as ``'n/a'``, ``'2021'`` or ``'2021-2-30 0:0:0'``,
+    and times with a fraction or an offset, fail the query whatever the
+    session's ANSI setting.
     """
-    parsed = c.try_cast("timestamp_ntz")
+    # The cast wants at least four digits in a year.
+    padded = F.regexp_replace(c, r"^(\d{1,3})-", "000$1-")
+    padded = F.regexp_replace(padded, r"^0+(\d{4})-", "$1-")
+    parsed = F.when(c.rlike(LOAD_PATTERN), padded).try_cast("timestamp_ntz")
     return F.when(
         c.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"value does not fit {what}: "), c)),

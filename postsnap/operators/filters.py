@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.datetimes import as_of_literal, as_of_text, window_start
 from ..functions.handles import ascii_lower
-from ..runtime import bounded_broadcast
 
 
 def handle_keys(handles: DataFrame, column: str = "handle") -> DataFrame:
@@ -34,7 +33,7 @@ def by_handles(
     broadcast only when its distinct count is below the broadcast bound;
     otherwise the join shuffles, and AQE splits a hot handle's partition.
     """
-    return by_handle_keys(posts, bounded_broadcast(handle_keys(handles, column)), username)
+    return by_handle_keys(posts, handle_keys(handles, column), username)
 
 
 def by_handle_keys(posts: DataFrame, keys: DataFrame, username: str = "username") -> DataFrame:

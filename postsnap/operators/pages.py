@@ -33,8 +33,8 @@ def _walk(pdf: pd.DataFrame) -> pd.DataFrame:
         if token is None:
             complete = True
             break
-        candidates = [p for p in by_token.get(token, []) if p not in position]
-        current = candidates[0] if candidates else None
+        # Pages that lose their place to a smaller id are never taken up later.
+        current = by_token.get(token, [None])[0]
         step += 1
     rid = int(pdf["request_id"].iloc[0])
     return pd.DataFrame(

@@ -35,13 +35,17 @@ class DocumentField:
     mode: str
 
 
+# Spark's JSON reader also takes single quotes and NaN unless told otherwise.
+JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def strict_json(text: Column, schema: T.DataType) -> Column:
     """Parse text holding exactly one JSON value of ``schema``; null otherwise.
 
     ``from_json`` stops after the first value and ignores what follows, so the
     text is wrapped in ``[...]``: trailing bytes then make the array invalid.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_ONLY)
     return F.when(F.size(wrapped) == 1, wrapped.getItem(0))
 
 
@@ -150,8 +154,9 @@ def _typed(c: Column, f: DocumentField) -> Column:
         out = c.cast("string")
     elif f.type == "INTEGER":
         parsed = c.try_cast("bigint")
+        lossy = parsed.cast("double") != c.try_cast("double")
         out = F.when(
-            c.isNotNull() & parsed.isNull(),
+            c.isNotNull() & (parsed.isNull() | lossy),
             F.raise_error(F.concat(F.lit(f"value does not fit INTEGER in {f.name}: "), c.cast("string"))),
         ).otherwise(parsed)
     else:

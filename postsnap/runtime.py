@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders, bounded broadcasts, file markers.
+"""Session-level helpers: shared work folders, file markers, balanced writes.
 
 Every folder this library writes on its own account (staging folders, sink
 table locations, streaming checkpoints) lives under the folder the cluster
@@ -12,10 +12,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast into a join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -46,17 +42,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Larger inputs are returned
-    unchanged, so the join falls back to a shuffle join (and AQE may still
-    pick a broadcast at run time from the real sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -97,15 +82,10 @@ def checkpoint_frame(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread_by(df: DataFrame, columns: list[str], spread: int = 8, key: str | None = None) -> DataFrame:
-    """Cluster rows by ``columns`` for a partitioned write, over ``spread`` tasks per value.
+def spread_by(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Cluster rows by ``columns`` for a partitioned write, in tasks of even size.
 
-    Each output partition value (a day, a table) is written by up to
-    ``spread`` tasks instead of one, so one large value (a busy day, the hot
-    author's table) does not land in a single task; AQE merges the small ones.
-    The spread is a hash of ``key`` (all columns when not given), so a
-    retried task sends every row to the same place again.
+    Adaptive execution splits a large value (a busy day, the hot author's
+    table) over as many tasks as its size needs, and merges small ones.
     """
-    salted = [F.col(key)] if key else [F.col(c) for c in df.columns]
-    salt = F.pmod(F.xxhash64(*salted), F.lit(spread))
-    return df.repartition(*[F.col(c) for c in columns], salt)
+    return df.hint("rebalance", *columns)

@@ -10,15 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.datetimes import iso_to_utc
 from ..functions.text import utf8_text
-from ..operators.schema_docs import strict_json
-from ..schemas import PAGE
+from ..operators.schema_docs import JSON_ONLY, strict_json
+from ..schemas import PAGE, PAGE_POST
 
 PAGE_COLUMNS = ["page_id", "run_id", "request_id", "query", "pagination_token", "http_status", "received_at"]
 
 
+# The elements of ``data`` stay text at first: one that is no object would
+# otherwise make the whole array null.
+_PAGE_OF_TEXTS = T.StructType(
+    [T.StructField(f.name, T.ArrayType(T.StringType())) if f.name == "data" else f for f in PAGE.fields]
+)
+
+
 def unique_pages(payloads: DataFrame) -> DataFrame:
     """One row per page_id."""
     return payloads.dropDuplicates(["page_id"])
@@ -27,7 +35,10 @@ def unique_pages(payloads: DataFrame) -> DataFrame:
 def decoded_pages(payloads: DataFrame) -> DataFrame:
     """Unique pages with ``page`` (the parsed body, null when it is no JSON object)."""
     pages = unique_pages(payloads)
-    return pages.select(*PAGE_COLUMNS, strict_json(utf8_text(F.col("body")), PAGE).alias("page"))
+    page = strict_json(utf8_text(F.col("body")), _PAGE_OF_TEXTS)
+    parsed = pages.select(*PAGE_COLUMNS, page.alias("page"))
+    elements = F.transform(F.col("page")["data"], lambda text: F.from_json(text, PAGE_POST, JSON_ONLY))
+    return parsed.withColumn("page", F.when(F.col("page").isNotNull(), F.col("page").withField("data", elements)))
 
 
 def _username(element: Column, page: Column) -> Column:

@@ -31,7 +31,6 @@ from ..functions.datetimes import as_of_literal, window_start
 from ..functions.handles import is_valid_handle
 from ..operators.filters import by_handle_keys, created_within, handle_keys
 from ..operators.projections import to_loaded_rows
-from ..runtime import bounded_broadcast
 from ..schemas import POST, SINK, SINK_COLUMNS
 from .keyed import ensure_store, id_block, replace_blocks, upsert_newest
 
@@ -68,7 +67,7 @@ def start_recent_snapshot(
     """
     valid = handles.where(is_valid_handle(F.col("handle"))).select("handle")
     # Checked and marked for broadcast once, not in every micro-batch.
-    keys = bounded_broadcast(handle_keys(valid))
+    keys = handle_keys(valid)
     versions = f"{table}_versions"
     ensure_store(spark, versions, VERSIONS, f"{root}/versions")
     ensure_store(spark, table, SNAPSHOT_ROW, f"{root}/snapshot")

@@ -40,6 +40,8 @@ def start_hourly_counts(
         posts.where(F.col("created_at").isNotNull())
         .withColumn("event_time", F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col("created_at"))))
         .withWatermark("event_time", lateness)
+        # A post comes back in later fetches; it counts once.
+        .dropDuplicates(["author_id", "id", "event_time"])
         .groupBy("author_id", F.window("event_time", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("posts"))
         .select(

@@ -327,3 +327,37 @@ def test_schema_documents_match_python(spark, sf001):
     want = {sid: python_document_check(doc) for sid, doc in docs}
     got = {r.schema_id: (r.reason, r.fits) for r in validate_schema_documents(spark, sf001).collect()}
     assert got == want
+
+
+def test_good_posts_beside_a_broken_element_are_kept(spark):
+    # Bodies made up for the test.
+    from postsnap.sources.payloads import page_posts, page_quarantine
+
+    time = "2024-01-11T00:00:00.000Z"
+    bodies = [
+        f'{{"data":[5,{{"id":"2","created_at":"{time}"}},"x",null,{{"id":"3","created_at":"{time}\\n"}}]}}',
+        "{'data':[]}",
+        f'{{"data":[{{"id":"4","created_at":"2024-01-11T00:00:00+99:99"}},{{"id":"5","created_at":"{time}"}}]}}',
+    ]
+    rows = [(i, 1, 1, "q", None, 200, None, bytearray(b.encode())) for i, b in enumerate(bodies)]
+    pages = spark.createDataFrame(
+        rows,
+        "page_id long, run_id long, request_id long, query string, pagination_token string, http_status int, "
+        "received_at timestamp_ntz, body binary",
+    )
+    assert sorted(r.tweet_id for r in page_posts(pages).collect()) == ["2", "5"]
+    bad = {(r.page_id, r.element_index, r.reason) for r in page_quarantine(pages).collect()}
+    assert bad == {
+        (0, 0, "missing_id"), (0, 2, "missing_id"), (0, 3, "missing_id"), (0, 4, "bad_created_at"),
+        (1, None, "invalid_json"), (2, 0, "bad_created_at"),
+    }
+
+
+def test_a_page_that_lost_its_place_is_never_taken_up(spark):
+    from postsnap.operators.pages import page_chains
+
+    # Pages 2 and 3 both follow token a, and page 2 leads back to it.
+    rows = [(1, 1, None, "a"), (1, 2, "a", "a"), (1, 3, "a", None)]
+    pages = spark.createDataFrame(rows, "request_id long, page_id long, pagination_token string, next_token string")
+    found = [(r.page_id, r.position, r.complete) for r in page_chains(pages).orderBy("page_id").collect()]
+    assert found == [(1, 1, False), (2, 2, False), (3, None, False)]

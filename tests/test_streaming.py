@@ -68,8 +68,8 @@ def test_hourly_counts_drop_late_rows(spark):
     def h(x):
         return T0 + dt.timedelta(hours=x)
 
-    _feed(spark, feed, 0, [rows(ID0 + i, h(5), 1, created=h(0) + dt.timedelta(minutes=i)) for i in range(3)])
-    _feed(spark, feed, 1, [rows(ID0 + 10, h(9), 1, created=h(8))])
+    _feed(spark, feed, 0, [rows(ID0 + i, h(5), 1, created=h(0) + dt.timedelta(minutes=i)) for i in (0, 1, 2, 2)])
+    _feed(spark, feed, 1, [rows(ID0 + 10, h(9), 1, created=h(8)), rows(ID0 + 10, h(10), 2, created=h(8))])
     _feed(spark, feed, 2, [rows(ID0 + 12, h(20), 1, created=h(19))])
     out = f"{work}/out"
     start_hourly_counts(spark, f"{feed}/*", out, f"{work}/cp", "2 hours", 1).awaitTermination()
