@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["posts", "accounts", "handle_requests", "post_payloads", "sink_schemas", "loaded_snapshots"]
+TABLES = ["posts", "accounts", "handle_requests", "post_payloads", "sink_schemas", "loaded_snapshots", "documents"]
 
 
 def duck(sql: str, tables_dir: str) -> pd.DataFrame:
