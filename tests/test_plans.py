@@ -1,8 +1,10 @@
-"""Plan checks: filters reach the scan, no Python on the archive path, bounded limits."""
+"""Plan checks: filters reach the scan, no Python on the archive path, bounded limits, early failures."""
+
+import pytest
 
 from postsnap.operators.projections import to_records, to_sink_rows
 from postsnap.operators.schema_docs import apply_schema, parse_document
-from postsnap.plans import inputs, reports
+from postsnap.plans import inputs, reports, snapshot_jobs
 from postsnap.plans.snapshots import recent_posts
 
 from .test_operators import DOC
@@ -30,3 +32,10 @@ def test_top_posts_limits_before_the_author_shuffle(spark, sf001):
 def test_reports_read_only_needed_columns(spark, sf001):
     plan = _plan(reports.daily_post_counts(spark, sf001))
     assert "ReadSchema: struct<id:string,author_id:string,created_at:timestamp_ntz,fetched_at:timestamp_ntz>" in plan
+
+
+def test_invalid_handle_fails_before_a_database_is_made(spark, sf001):
+    before = spark.sql("SHOW DATABASES").collect()
+    with pytest.raises(ValueError, match="invalid handle"):
+        snapshot_jobs.recent_snapshot_job(spark, sf001, handle="a OR b")
+    assert spark.sql("SHOW DATABASES").collect() == before
