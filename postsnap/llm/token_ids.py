@@ -7,17 +7,19 @@ per worker and the ids of a text are those of its words in a row.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex as re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 100_000
 
 
 def default_tokenizer() -> str:
@@ -26,15 +28,44 @@ def default_tokenizer() -> str:
 
 
 class WordIds(dict):
-    """Ids of a word (UTF-8 bytes) as little-endian unsigned 32-bit numbers."""
+    """Ids of a word (UTF-8 bytes) as little-endian unsigned 32-bit numbers.
+
+    A new word is normalised and split by the tokenizer's own rules, and its
+    pieces are looked up too, since they repeat more often than words do. For
+    printable ASCII, a lower-case copy and the split pattern of the file give
+    the same pieces at a fraction of the cost.
+    """
 
     def __init__(self, path: str):
-        self.encode = Tokenizer.from_file(path).encode
+        self.tokenizer = Tokenizer.from_file(path)
+        self.normalize = self.tokenizer.normalizer.normalize_str
+        self.pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.tokenize = self.tokenizer.model.tokenize
+        with open(path, encoding="utf-8") as file:
+            description = json.load(file)
+        self.added = re.compile("|".join(re.escape(t["content"]) for t in description["added_tokens"]) or r"(?!)").search
+        self.split_ascii = re.compile(description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.pieces: dict[str, bytes] = {}
+
+    def _piece(self, piece: str) -> bytes:
+        if len(self.pieces) >= CACHED_WORDS:
+            self.pieces.clear()
+        self.pieces[piece] = ids = np.array([t.id for t in self.tokenize(piece)], "<u4").tobytes()
+        return ids
 
     def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self.added(text):
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            if text.isascii() and text.isprintable():
+                text = text.lower()
+                pieces = (text,) if text.isalpha() else self.split_ascii(text)
+            else:
+                pieces = [piece for piece, _ in self.pre_tokenize(self.normalize(text))]
+            ids = b"".join([self.pieces.get(piece) or self._piece(piece) for piece in pieces])
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
