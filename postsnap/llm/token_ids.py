@@ -1,25 +1,29 @@
 """Token ids of whole texts, from a tokenizer file of the ``tokenizers`` library.
 
 Encoding is exact and fast because texts repeat their words: the tokenizer
-never merges across ASCII white space, so each distinct word is encoded once
-per worker and the ids of a text are those of its words in a row.
+never merges across the pieces it splits a text into, so every worker keeps the
+ids of pieces it has seen, and the ids of a text are those of its pieces in a row.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
+from array import array
 from functools import cache
 
-import numpy as np
 import pyarrow as pa
-import regex as re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 100_000
+CACHED = 100_000
+
+# Characters up to U+017F and the common dashes and quotation marks: composed already, with fixed Unicode classes.
+NOT_LATIN = re.compile("[^\x00-\u017f\u2010-\u2027]").search
+LATIN = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-\u017f", r"\p{N}": "0-9²³¹¼½¾", r"\s": r"\t-\r \x85\xa0"}
 
 
 def default_tokenizer() -> str:
@@ -27,50 +31,56 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class PieceIds(dict):
+    """Ids of the pieces that the tokenizer splits texts into, as little-endian unsigned 32-bit numbers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenize = tokenizer.model.tokenize
+        self.map_bytes = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED:
+            self.clear()
+        mapped = piece if piece.isascii() and piece.isprintable() else self.map_bytes(piece)[0][0]
+        self[piece] = ids = array("I", [t.id for t in self.tokenize(mapped)]).tobytes()
+        return ids
+
+
 class WordIds(dict):
-    """Ids of a word (UTF-8 bytes) as little-endian unsigned 32-bit numbers.
+    """Ids of words (UTF-8 bytes) and of whole texts.
 
-    A new word is normalised and split by the tokenizer's own rules, and its
-    pieces are looked up too, since they repeat more often than words do. For
-    printable ASCII, a lower-case copy and the split pattern of the file give
-    the same pieces at a fraction of the cost.
+    A Latin text is lower-cased and split by the pattern in the tokenizer's
+    file, and new pieces are encoded. Other texts are split at ASCII white
+    space, and new words are encoded as a whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.normalize = self.tokenizer.normalizer.normalize_str
-        self.pre_tokenize = self.tokenizer.pre_tokenizer.pre_tokenize_str
-        self.tokenize = self.tokenizer.model.tokenize
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
         self.added = re.compile("|".join(re.escape(t["content"]) for t in description["added_tokens"]) or r"(?!)").search
-        self.split_ascii = re.compile(description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.pieces: dict[str, bytes] = {}
-
-    def _piece(self, piece: str) -> bytes:
-        if len(self.pieces) >= CACHED_WORDS:
-            self.pieces.clear()
-        self.pieces[piece] = ids = np.array([t.id for t in self.tokenize(piece)], "<u4").tobytes()
-        return ids
+        pattern = description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        for name, characters in LATIN.items():
+            pattern = pattern.replace(name, characters)
+        self.split_latin = re.compile(pattern).findall
+        self.piece = PieceIds(self.tokenizer).__getitem__
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        if self.added(text):
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        else:
-            if text.isascii() and text.isprintable():
-                text = text.lower()
-                pieces = (text,) if text.isalpha() else self.split_ascii(text)
-            else:
-                pieces = [piece for piece, _ in self.pre_tokenize(self.normalize(text))]
-            ids = b"".join([self.pieces.get(piece) or self._piece(piece) for piece in pieces])
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= CACHED:
             self.clear()
-        self[word] = ids
+        self[word] = ids = self._encode(word.decode())
         return ids
 
+    def _encode(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
     def of(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, (text or "").encode().split()))
+        text = text or ""
+        if self.added(text):
+            return self._encode(text)
+        if text.isascii() or not NOT_LATIN(text):
+            return b"".join(map(self.piece, self.split_latin(text.lower())))
+        return b"".join(map(self.__getitem__, text.encode().split()))
 
 
 @cache
@@ -82,7 +92,8 @@ def word_ids(path: str) -> WordIds:
 def token_ids(text: Column, tokenizer: str) -> Column:
     """A text's ids as little-endian unsigned 32-bit numbers in one binary value; null is an empty text.
 
-    ``tokenizer`` is a file whose pre-tokenizer drops white space.
+    ``tokenizer`` is a file that lower-cases texts and whose pre-tokenizer splits them by a
+    pattern of bracketed classes and drops white space.
     """
 
     @F.arrow_udf("binary")
