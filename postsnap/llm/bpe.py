@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-CACHED = 300_000
+from postsnap.llm.token_ids import NOT_LATIN, PieceIds, latin_splitter
+
+CACHED = 100_000
 
 
 class FragmentEncoder(dict):
@@ -48,6 +50,8 @@ class FragmentEncoder(dict):
         self.encode_last = self.tokenizer.model.tokenize
         self.encode_inner = BPE(model["vocab"], merges).tokenize  # adds no end-of-word suffix
         self.fragments: dict[tuple[str, bool], list[int]] = {}
+        self.split_latin = latin_splitter(description)
+        self.latin_piece = PieceIds(self.tokenizer, self._piece).__getitem__
 
     def _fragment(self, text: str, last: bool) -> list[int]:
         if (ids := self.fragments.get((text, last))) is None:
@@ -76,6 +80,13 @@ class FragmentEncoder(dict):
         self[word] = packed = np.array(ids, "<i4").tobytes()
         return packed
 
+    def of(self, text: str | None) -> bytes:
+        """The ids of a whole text."""
+        text = text or ""
+        if NOT_LATIN(text) or any(token in text for token in self.added):
+            return b"".join(map(self.__getitem__, text.encode().split()))
+        return b"".join(map(self.latin_piece, self.split_latin(text.lower())))
+
 
 @cache
 def _encoder(path: str) -> FragmentEncoder:
@@ -88,7 +99,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         words = _encoder(tokenizer)
-        packed = [b"".join(map(words.__getitem__, (t.as_py() or "").encode().split())) for t in texts]
+        packed = [words.of(t.as_py()) for t in texts]
         offsets = np.cumsum([0, *(len(p) // 4 for p in packed)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 

@@ -11,6 +11,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cache
 
 import pyarrow as pa
@@ -31,18 +32,26 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def latin_splitter(description: dict) -> Callable[[str], list[str]]:
+    """The split rule of a tokenizer's file, for lower-case texts without characters that NOT_LATIN finds."""
+    pattern = description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+    for name, characters in LATIN.items():
+        pattern = pattern.replace(name, characters)
+    return re.compile(pattern).findall
+
+
 class PieceIds(dict):
     """Ids of the pieces that the tokenizer splits texts into, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenize = tokenizer.model.tokenize
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]]):
+        self.encode = encode
         self.map_bytes = tokenizer.pre_tokenizer.pre_tokenize_str
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED:
             self.clear()
         mapped = piece if piece.isascii() and piece.isprintable() else self.map_bytes(piece)[0][0]
-        self[piece] = ids = array("I", [t.id for t in self.tokenize(mapped)]).tobytes()
+        self[piece] = ids = array("I", self.encode(mapped)).tobytes()
         return ids
 
 
@@ -59,11 +68,9 @@ class WordIds(dict):
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
         self.added = re.compile("|".join(re.escape(t["content"]) for t in description["added_tokens"]) or r"(?!)").search
-        pattern = description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        for name, characters in LATIN.items():
-            pattern = pattern.replace(name, characters)
-        self.split_latin = re.compile(pattern).findall
-        self.piece = PieceIds(self.tokenizer).__getitem__
+        self.split_latin = latin_splitter(description)
+        tokenize = self.tokenizer.model.tokenize
+        self.piece = PieceIds(self.tokenizer, lambda piece: [t.id for t in tokenize(piece)]).__getitem__
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED:

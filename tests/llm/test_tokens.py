@@ -117,11 +117,12 @@ def test_token_files_round_trip(spark, docs, no_docs, odd_rows, tokenizer, tmp_p
 
 def test_word_ids_equal_the_tokenizer_on_any_characters(tokenizer):
     """Made-up strings mix Latin letters, control characters, quotes, other scripts and added tokens."""
-    rnd, encode = random.Random(0), Tokenizer.from_file(tokenizer).encode
+    rnd, encode, fragments = random.Random(0), Tokenizer.from_file(tokenizer).encode, bpe.FragmentEncoder(tokenizer)
     latin = [chr(i) for i in (*range(0x250), *range(0x2010, 0x2028))] + list("'s't're don't 12") * 20
     anything = latin + [chr(i) for i in range(0x250, 0x3000)] + ["<|endoftext|>", "<|StartOfText|>", "😀", "e\u0301"] * 20
     for characters in (latin, anything):
         for _ in range(3000):
             text = "".join(rnd.choices(characters, k=rnd.randrange(16)))
             expected = encode(text, add_special_tokens=False).ids
-            assert np.frombuffer(word_ids(tokenizer).of(text), "<u4").tolist() == expected, ascii(text)
+            for encoder in (word_ids(tokenizer), fragments):
+                assert np.frombuffer(encoder.of(text), "<u4").tolist() == expected, ascii(text)
