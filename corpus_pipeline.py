@@ -17,8 +17,13 @@ from postsnap.runtime import new_folder
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents without a recognisable language: null texts and those without a letter."""
+    """Drop documents without a recognisable language: null texts and those without a letter.
+
+    If no document is labelled with a language, there is nothing to learn from and only those are dropped.
+    """
     model = language_id.train(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    if set(model.languages) <= {language_id.UNDETERMINED}:
+        return docs.where(language_id.has_letter(docs["text"]))
     return docs.where(language_id.predict(docs["text"], model)["lang"] != language_id.UNDETERMINED)
 
 

@@ -95,6 +95,11 @@ def train(labelled: DataFrame, per_language: int = 400) -> Model:
     return fit(np.unpackbits(packed, axis=1).astype(bool), [r.lang for r in rows])
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; null for a null text."""
+    return text.rlike(r"\p{L}")
+
+
 def predict(text: Column, model: Model) -> Column:
     """``lang`` and ``score`` (0 to 1) of a whole text, as a struct.
 
@@ -115,4 +120,4 @@ def predict(text: Column, model: Model) -> Column:
     none = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:
         return none
-    return F.when(text.rlike(r"\p{L}"), classify(text)).otherwise(none)
+    return F.when(has_letter(text), classify(text)).otherwise(none)
