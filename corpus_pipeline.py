@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Every stage takes the documents that its predecessor kept and returns those it
-keeps, with all their columns; the last returns their places in training
-sequences. ``run`` writes each stage's result to the shared work folder, so a
-stage never repeats the work of the ones before it.
+keeps, with all their columns; the last returns their token ids and places in
+training sequences. ``run`` writes each stage's result to the shared work
+folder, so a stage never repeats the work of the ones before it.
 """
 
 from __future__ import annotations
@@ -50,9 +50,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place every document, or piece of a long one, in training sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, default_tokenizer(), capacity=2048, end_id=0)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+    """Place every document, or piece of a long one, in training sequences of 2048 tokens, with its ids."""
+    return packing.pack(packing.token_pieces(docs, default_tokenizer(), capacity=2048, end_id=0), capacity=2048)
 
 
 STAGES = [

@@ -1,8 +1,11 @@
 """The corpus pipeline and its stages on small tables."""
 
 import random
+from collections import defaultdict
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -17,6 +20,20 @@ def unlabelled(spark):
     return spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id long, text string, lang string")
 
 
+def test_sequences_are_rebuilt_from_the_result(spark, unlabelled, tokenizer, tmp_path):
+    unlabelled.write.parquet(str(tmp_path / "documents.parquet"))
+    sequences, documents = defaultdict(list), defaultdict(list)
+    for r in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert len(sequences[r.sequence_id]) == r.offset
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        sequences[r.sequence_id] += ids
+        documents[r.doc_id].append((r.piece, ids))
+    assert all(len(s) <= 2048 for s in sequences.values())
+    encode = Tokenizer.from_file(tokenizer).encode
+    found = {i: [x for _, ids in sorted(pieces) for x in ids] for i, pieces in documents.items()}
+    assert found == {i: [*encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(TEXTS)}
+
+
 def test_documents_without_language_labels_stay(spark, unlabelled):
     kept = corpus_pipeline.in_known_language(spark, unlabelled, "").collect()
     assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3, 12]
