@@ -34,9 +34,7 @@ def without_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.group_near_duplicates(docs, shingle_words=3, max_bits=2)
-    dropped = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -145,7 +145,7 @@ def group_near_duplicates(
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked, and ``component_id`` is the smallest id that links lead to. The
     matching relies on two bits, the only distance offered besides 0 (equal
-    fingerprints). Ids must be numbers; a null id never names a component
+    fingerprints). Ids can be of any type with an order; a null id never names a component
     unless the whole component has none. Repeated rows are returned as often
     as they come. An empty table gives no rows.
     """
@@ -166,3 +166,23 @@ def group_near_duplicates(
     else:
         groups = groups.withColumnRenamed("first_id", "component_id")
     return printed.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, max_bits: int = MAX_BITS
+) -> DataFrame:
+    """One input row of every group of near copies: that with the smallest id.
+
+    Groups are those of ``group_near_duplicates``. A row with a null id stays
+    only if its whole group has none. Of several rows with the id that stays,
+    or with null ids only, one is kept. Rows are told apart by a number of
+    their own, so no row is dropped for sharing its id with another.
+    """
+    # The checkpoint fixes the numbers, which depend on how the input is split.
+    rows = checkpoint_frame(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    row_id = F.col(f"row.`{id_column}`")
+    place = F.struct(row_id.isNull().alias("unnamed"), row_id.alias("id"), "number")
+    placed = rows.select(place.alias("place"), F.col(f"row.`{text_column}`").alias("text"))
+    groups = group_near_duplicates(placed, "place", "text", shingle_words, max_bits)
+    dropped = groups.where("doc_id.number != component_id.number").select("doc_id.number")
+    return rows.join(dropped, "number", "left_anti").select("row.*")

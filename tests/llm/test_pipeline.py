@@ -39,3 +39,10 @@ def test_documents_without_language_labels_stay(spark, unlabelled):
     assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3, 12]
     undetermined = unlabelled.fillna("und", "lang")
     assert corpus_pipeline.in_known_language(spark, undetermined, "").count() == 5
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    a, b, c, d = TEXTS
+    rows = [(None, a), (None, a.upper()), (3, b), (2, b.upper()), (3, c), (None, c), (5, d), (5, d)]
+    kept = corpus_pipeline.without_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text.lower(), r.doc_id) for r in kept) == sorted([(a, None), (b, 2), (c, 3), (d, 5)])
