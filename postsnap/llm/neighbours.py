@@ -5,6 +5,7 @@ leaf it descends to. A query walks the tree best bin first: a priority queue
 always opens the node whose centre is nearest. How many leaves a query visits
 is calibrated: a few queries are answered exactly over all vectors, and visits
 widen until the leaves reached hold the wanted share of the true neighbours.
+A query whose leaves hold too few vectors for a full answer goes on to further ones.
 
 One more coordinate, which makes all vectors equally long, turns the largest
 inner product into the smallest distance.
@@ -19,7 +20,6 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -68,6 +68,15 @@ class Tree:
             else:
                 yield node
 
+    def leaves_to_visit(self, query: np.ndarray, visits: int, sizes: dict[int, int], least: int) -> Iterator[int]:
+        """The nearest ``visits`` leaves, and more until they hold ``least`` vectors; ``sizes`` tells how many each has."""
+        held = 0
+        for i, leaf in enumerate(self.leaves_near(query)):
+            if i >= visits and held >= least:
+                return
+            held += sizes.get(leaf, 0)
+            yield leaf
+
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, less each point's own squared length."""
@@ -127,6 +136,10 @@ def _ranked(found: DataFrame, key: str, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
+def _leaf_sizes(rows: DataFrame) -> dict[int, int]:
+    return {r.leaf: r["count"] for r in rows.groupBy("leaf").count().collect()}
+
+
 def _blocks(rows: DataFrame, sizes: dict[int, int], name: str) -> DataFrame:
     """Vectors of a leaf in lists of about ``BLOCK_VECTORS``."""
     parts = F.create_map(*(F.lit(x) for leaf, n in sizes.items() for x in (leaf, -(-n // BLOCK_VECTORS))))
@@ -175,10 +188,11 @@ def nearest_neighbours(
 
     filed = checkpoint_frame(stored.select("id", "vector", leaf("vector").alias("leaf")))
     visits = _calibrated_visits(filed, probes, tree, k + 1, recall)
+    stored_sizes = _leaf_sizes(filed)
 
     @F.arrow_udf("array<int>")
     def leaves(lists: pa.Array) -> pa.Array:
-        return pa.array([list(islice(tree.leaves_near(q), visits)) for q in _matrix(lists)], pa.list_(pa.int32()))
+        return pa.array([list(tree.leaves_to_visit(q, visits, stored_sizes, k + 1)) for q in _matrix(lists)], pa.list_(pa.int32()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,8 +201,7 @@ def nearest_neighbours(
                 yield _best(query_ids.to_numpy(), _matrix(queries), ids.to_numpy(), _matrix(members), k + 1)
 
     routed = probes.select("id", "vector", F.explode(leaves("vector")).alias("leaf"))
-    counts = [{r.leaf: r["count"] for r in side.groupBy("leaf").count().collect()} for side in (routed, filed)]
-    pairs = _blocks(routed, counts[0], "asked").join(_blocks(filed, counts[1], "stored"), "leaf")
+    pairs = _blocks(routed, _leaf_sizes(routed), "asked").join(_blocks(filed, stored_sizes, "stored"), "leaf")
     found = _ranked(pairs.select("asked", "stored").mapInArrow(search, FOUND), "query", k + 1).drop("rank")
 
     # Equal queries have the same neighbours, each without itself.

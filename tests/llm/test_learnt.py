@@ -75,6 +75,15 @@ def test_neighbours_reach_the_recall(spark):
     assert sorted((r.query_id, r.vec_id) for r in few) == [(a, b) for a in range(3) for b in range(3) if a != b]
 
 
+def test_every_query_gets_all_its_neighbours(spark):
+    points = np.random.default_rng(3).normal(size=(3000, 8))
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    # So low a recall needs one leaf, and many leaves hold fewer than 20 vectors.
+    found = neighbours.nearest_neighbours(frame, F.col("vec_id") % 20 == 0, k=20, recall=0.01)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {20}
+    assert found.count() == 150 * 20
+
+
 def test_resampling_prefers_texts_like_the_target(spark, docs, no_docs):
     rnd = random.Random(4)
     rows = [(i, made_up_text(rnd, "aa" if i % 2 else "bb")) for i in range(400)]
