@@ -73,7 +73,8 @@ def resample(
 
     uniform = (F.pmod(F.xxhash64(F.col(id_column).cast("string")), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     rows = docs.select(F.col(id_column).alias("doc_id"), weight(text_column).alias("log_weight"), uniform.alias("u"))
-    keyed = rows.withColumn("key", F.col("log_weight") - F.log(-F.log("u"))).drop("u")
+    # Kept, because sorting reads the keys twice.
+    keyed = checkpoint_frame(rows.withColumn("key", F.col("log_weight") - F.log(-F.log("u"))).drop("u"))
     ranged = keyed.repartitionByRange(F.desc_nulls_last("key"), "doc_id").withColumn("part", F.spark_partition_id())
     ranged = checkpoint_frame(ranged)
 

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postsnap.llm import bpe, exact_dedup, importance, language_id, language_model, neighbours, packing, simhash, substring_dedup, token_files
+from postsnap.llm import bpe, collocations, exact_dedup, importance, language_id, language_model, license_notices, neighbours, packing, simhash, substring_dedup, token_files
 from postsnap.llm.batches import limit_batches
 from postsnap.llm.token_ids import default_tokenizer
 from postsnap.runtime import new_folder
 
+TARGET_DOCUMENTS = 20_000  # about as many good documents describe what is wanted
+
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
@@ -104,6 +106,34 @@ def resampled_documents(spark: SparkSession, tables: str) -> DataFrame:
     """A sample of documents that read like those labelled good, as large as the labels' share of good ones."""
     docs = _documents(spark, tables)
     labels = spark.read.parquet(f"{tables}/labels.parquet").where("quality is not null").select("doc_id", "quality")
-    share = labels.agg(F.avg("quality")).first()[0] or 0.0
-    good = docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi").select("text")
-    return importance.resample(docs, good, share)
+    found = labels.agg(F.avg("quality").alias("share"), F.sum("quality").alias("good")).first()
+    # An even sample of the good ones, small enough that no text is shuffled to find them.
+    part = min(1.0, TARGET_DOCUMENTS / max(found.good or 0, 1))
+    sampled = labels.where("quality = 1").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < part * (1 << 32))
+    good = docs.join(F.broadcast(sampled.select("doc_id")), "doc_id", "left_semi").select("text")
+    return importance.resample(docs, good, found.share or 0.0)
+
+
+def license_notices_of_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Where documents name licenses, and the licenses they name or whose notices they contain."""
+    found = license_notices.find_license_notices(_documents(spark, tables))
+    names = F.create_map(*[F.lit(x) for pair in license_notices.PHRASES.items() for x in pair])
+    named = F.array_distinct(F.transform("phrases", lambda p: names[p]))
+    listed = F.array_union(named, F.col("notices.label"))
+    named_whole = F.when(F.size("phrases") > 0, 1.0).otherwise(0.0)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join(F.sort_array(named), ",").alias("base_labels"),
+        F.array_join(F.sort_array(listed), ",").alias("labels"),
+        F.greatest(named_whole, F.array_max("notices.share")).alias("score"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of every language that hold together best."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    return collocations.collocations(docs, least=30, covered=80, top=2000)

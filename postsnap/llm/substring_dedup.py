@@ -212,6 +212,9 @@ def remove_repeated_passages(
             parts.append(pa.StructArray.from_arrays(fields, fields=list(result)))
         return _joined(parts, result)
 
+    # Else a filter on what stays would clean every text a second time.
+    clean = clean.asNondeterministic()
+
     text = docs[text_column]
     single = (
         docs.select(docs[id_column].alias("id"), F.explode(anchors(text)).alias("anchor"))
