@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.datetimes import as_of_literal, as_of_text, window_start
+from ..functions.datetimes import as_of_literal, window_start
 from ..functions.handles import ascii_lower
 
 
@@ -29,15 +29,14 @@ def by_handles(
     """Keep posts whose ``username`` equals one of ``handles`` ignoring ASCII case.
 
     A left-semi join, so a handle requested twice (or in two cases) never
-    repeats a post and repeated posts stay repeated. The handle side is
-    broadcast only when its distinct count is below the broadcast bound;
-    otherwise the join shuffles, and AQE splits a hot handle's partition.
+    repeats a post and repeated posts stay repeated. Spark broadcasts the
+    handles if they are few, else it splits a hot handle's partition.
     """
     return by_handle_keys(posts, handle_keys(handles, column), username)
 
 
 def by_handle_keys(posts: DataFrame, keys: DataFrame, username: str = "username") -> DataFrame:
-    """``by_handles`` with keys already made by ``handle_keys`` (and maybe broadcast)."""
+    """``by_handles`` with keys already made by ``handle_keys``."""
     return posts.join(keys, ascii_lower(F.col(username)) == F.col("_handle_key"), "left_semi")
 
 
@@ -54,21 +53,3 @@ def created_within(
     """
     lo = F.lit(window_start(as_of, days)).cast("timestamp_ntz")
     return posts.where((F.col(column) >= lo) & (F.col(column) < as_of_literal(as_of)))
-
-
-def created_within_or_unknown(
-    posts: DataFrame,
-    as_of: str | _dt.datetime,
-    days: int = 7,
-    column: str = "created_at",
-) -> DataFrame:
-    """Scan-level pre-filter for a window applied after picking the latest version.
-
-    Keeps rows in the window and rows whose time is null. A post's creation
-    time does not change between fetches, though a fetch may lack it, so the
-    newest version of a post in the window is always among these rows.
-    """
-    lo = F.lit(window_start(as_of, days)).cast("timestamp_ntz")
-    hi = F.lit(as_of_text(as_of)).cast("timestamp_ntz")
-    c = F.col(column)
-    return posts.where(((c >= lo) & (c < hi)) | c.isNull())

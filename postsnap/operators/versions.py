@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..runtime import checkpoint_frame
+from .filters import created_within
+
+NARROW_COLUMNS = ["id", "fetched_at", "username", "created_at"]
+
 
 def latest_versions(posts: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``order`` value.
@@ -24,6 +29,27 @@ def latest_versions(posts: DataFrame, key: str = "id", order: str = "fetched_at"
     return posts.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
 
 
+def newest_created_within(archive: DataFrame, as_of, days: int = 7, keep=lambda posts: posts) -> DataFrame:
+    """``NARROW_COLUMNS`` of every post whose newest version was created in ``[as_of - days, as_of)``.
+
+    A post's creation time can differ between fetches. So the window and
+    ``keep``, a row filter on these columns, first pick candidates in a scan
+    that reads only the window. Then posts with a later fetch anywhere in the
+    archive are left out, whatever that fetch says. This second scan reads two
+    columns, and only rows fetched after the first candidate.
+    """
+    inside = created_within(archive.select(*NARROW_COLUMNS), as_of, days)
+    candidates = checkpoint_frame(latest_versions(keep(inside)))
+    first = candidates.agg(F.min("fetched_at")).first()[0]
+    if first is None:
+        return candidates
+    after = F.lit(first.isoformat(" ")).cast("timestamp_ntz")
+    later = archive.where(F.col("fetched_at") > after).select("id", F.col("fetched_at").alias("later"))
+    chosen = candidates.select("id", F.col("fetched_at").alias("chosen"))
+    overtaken = later.join(chosen, "id").where("later > chosen").select("id").distinct()
+    return candidates.join(overtaken, "id", "left_anti")
+
+
 def distinct_rows(posts: DataFrame) -> DataFrame:
     """Each distinct row once; nulls compare equal, text compares exactly."""
     return posts.distinct()

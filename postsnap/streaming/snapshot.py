@@ -3,10 +3,10 @@
 Two keyed tables are maintained, both partitioned like ``keyed``:
 
 * ``<table>_versions`` holds, per post id, the newest version's narrow
-  columns (id, fetched_at, username, created_at) among rows whose time is in
-  the window or unknown. The author filter is not applied here, because a
-  newer fetch may carry another handle (after a rename) and must then take
-  the post out; keeping only four narrow columns keeps this state small.
+  columns (id, fetched_at, username, created_at). Neither the window nor the
+  author filter is applied here, because a newer fetch may carry another time
+  or handle (after a rename) and must then take the post out; keeping only
+  four narrow columns keeps this state small.
 * ``<table>`` holds the snapshot's sink rows (plus the ``fetched_at`` of
   the version they came from). For each block a batch touches, it is
   rebuilt from its current rows and the batch's rows, keeping exactly the
@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.datetimes import as_of_literal, window_start
 from ..functions.handles import is_valid_handle
 from ..operators.filters import by_handle_keys, created_within, handle_keys
 from ..operators.projections import to_loaded_rows
@@ -39,12 +38,6 @@ VERSIONS = T.StructType([POST[c] for c in VERSION_COLUMNS])
 SNAPSHOT_ROW = T.StructType(SINK.fields + [T.StructField("fetched_at", T.TimestampNTZType())])
 
 
-def _in_scope(rows: DataFrame, as_of, days: int) -> DataFrame:
-    lo = F.lit(window_start(as_of, days)).cast("timestamp_ntz")
-    t = F.col("created_at")
-    return rows.where(((t >= lo) & (t < as_of_literal(as_of))) | t.isNull())
-
-
 def start_recent_snapshot(
     spark: SparkSession,
     archive_dir: str,
@@ -62,11 +55,10 @@ def start_recent_snapshot(
     """Start the stream; ``table`` receives the snapshot's sink rows keyed by tweet_id.
 
     ``handles`` is a DataFrame with a ``handle`` column; invalid handles are
-    left out. It is joined (broadcast when its size allows), never collected.
+    left out. It is joined, never collected.
     Read the snapshot with ``snapshot_rows(spark, table)``.
     """
     valid = handles.where(is_valid_handle(F.col("handle"))).select("handle")
-    # Checked and marked for broadcast once, not in every micro-batch.
     keys = handle_keys(valid)
     versions = f"{table}_versions"
     ensure_store(spark, versions, VERSIONS, f"{root}/versions")
@@ -75,8 +67,7 @@ def start_recent_snapshot(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        scoped = _in_scope(batch, as_of, days)
-        blocks = upsert_newest(s, versions, scoped.select(*VERSION_COLUMNS), batch_id, f"{root}/versions",
+        blocks = upsert_newest(s, versions, batch.select(*VERSION_COLUMNS), batch_id, f"{root}/versions",
                                block_hours=block_hours, buckets=buckets)
         if not blocks:
             return
@@ -84,7 +75,7 @@ def start_recent_snapshot(
         chosen = by_handle_keys(created_within(newest, as_of, days), keys).select(
             F.col("id").alias("tweet_id"), "fetched_at"
         )
-        arriving = to_loaded_rows(scoped, carry=("fetched_at",))
+        arriving = to_loaded_rows(created_within(batch, as_of, days), carry=("fetched_at",))
         current = s.table(table).where(F.col("block").isin(blocks)).select(*SNAPSHOT_ROW.fieldNames())
         pool = current.unionByName(arriving.select(*SNAPSHOT_ROW.fieldNames()))
         rows = (

@@ -15,6 +15,7 @@ from postsnap.operators.schema_docs import (
     validate_documents,
 )
 from postsnap.operators.versions import latest_versions
+from postsnap.plans.snapshots import posts_of_runs, recent_posts
 from postsnap.schemas import POST, SINK_COLUMNS
 
 AS_OF = "2024-01-12 00:00:00"
@@ -53,6 +54,27 @@ def test_latest_versions_newer_null_wins(spark):
     assert again.count() == 2
 
 
+def test_posts_whose_newest_fetch_left_the_window_are_left_out(spark):
+    def later(hours):
+        return T0 + dt.timedelta(hours=hours)
+
+    rows = [
+        post("1"), post("1", created=T0 - dt.timedelta(days=8), fetched=later(1)),
+        post("2"), post("2", created=None, fetched=later(1)),
+        post("3"), post("3", created=later(1), fetched=later(2)), post("3", likes=7, fetched=later(3)),
+        post("4"), post("4", user="renamed", fetched=later(1)),
+        post("5", created=T0 - dt.timedelta(days=8)), post("5", likes=6, fetched=later(1)), post("5", likes=6, fetched=later(1)),
+    ]
+    archive = spark.createDataFrame(rows, POST)
+    handles = spark.createDataFrame([("User_7",)], "handle string")
+    assert sorted((r.id, r.like_count) for r in recent_posts(archive, handles, AS_OF).collect()) == [("3", 7), ("5", 6)]
+    runs = spark.createDataFrame(
+        [(1, "user_7", T0), (2, "renamed", T0), (4, "USER_7", T0 - dt.timedelta(days=5)), (3, None, T0)],
+        "run_id long, handle string, as_of timestamp_ntz",
+    )
+    assert sorted((r.run_id, r.id) for r in posts_of_runs(archive, runs).collect()) == [(1, "3"), (1, "5"), (2, "4"), (4, "1")]
+
+
 def test_records_and_sink_rows(spark, ):
     rows = [post("007", likes=None, text=None, created=dt.datetime(2024, 1, 5, 4, 5, 6, 999999))]
     df = spark.createDataFrame(rows, POST)

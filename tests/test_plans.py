@@ -1,5 +1,7 @@
 """Plan checks: filters reach the scan, no Python on the archive path, bounded limits, early failures."""
 
+import re
+
 import pytest
 
 from postsnap.operators.projections import to_records, to_sink_rows
@@ -19,7 +21,7 @@ def test_archive_path_pushes_window_and_stays_in_jvm(spark, sf001):
     rows = recent_posts(inputs.posts(spark, sf001), handles, "2026-11-15 00:00:00")
     typed = apply_schema(to_sink_rows(to_records(rows)), parse_document(spark, DOC))
     plan = _plan(typed)
-    assert "PushedFilters: [Or(And(GreaterThanOrEqual(created_at" in plan
+    assert re.search(r"PushedFilters: \[IsNotNull\(created_at\), GreaterThanOrEqual\(created_at", plan)
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
 

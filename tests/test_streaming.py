@@ -23,9 +23,10 @@ def batches():
         return T0 + dt.timedelta(hours=h)
 
     return [
-        [rows(ID0 + 1, f(1), 1), rows(ID0 + 2, f(1), 1), rows(ID0 + 3, f(3), 9)],
+        [rows(ID0 + 1, f(1), 1), rows(ID0 + 2, f(1), 1), rows(ID0 + 3, f(3), 9), rows(ID0 + 5, f(1), 1)],
         [rows(ID0 + 1, f(2), 2), rows(ID0 + 1, f(2), 2), rows(ID0 + 3, f(2), 5)],  # repeat, late older
-        [rows(ID0 + 2, f(4), 3, user="someone_else"), rows(ID0 + 4, f(4), 1)],  # post 2 leaves
+        # Posts 2 and 5 leave.
+        [rows(ID0 + 2, f(4), 3, user="someone_else"), rows(ID0 + 4, f(4), 1), rows(ID0 + 5, f(4), 1, created=f(-24 * 30))],
     ]
 
 
