@@ -39,14 +39,20 @@ class DocumentField:
 JSON_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+END = "end of the value"
+
+
 def strict_json(text: Column, schema: T.DataType) -> Column:
     """Parse text holding exactly one JSON value of ``schema``; null otherwise.
 
-    ``from_json`` stops after the first value and ignores what follows, so the
-    text is wrapped in ``[...]``: trailing bytes then make the array invalid.
+    ``from_json`` stops after the first value and ignores what follows. So the
+    text becomes a field of an object with another field after it, which is
+    only found if the text is one whole value.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), JSON_ONLY)
-    return F.when(F.size(wrapped) == 1, wrapped.getItem(0))
+    whole = T.StructType([T.StructField("value", schema), T.StructField(END, T.IntegerType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{END}":1}}')), whole, JSON_ONLY)
+    # Passed on through an array, so that the text is parsed once.
+    return F.get(F.filter(F.array(parsed), lambda p: p[END] == 1), F.lit(0))["value"]
 
 
 def _is_json_string(element: Column, path: str) -> Column:

@@ -57,9 +57,7 @@ def client_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     computed.
     """
     pages = decoded_pages(inputs.table(spark, tables_dir, "post_payloads"))
-    posts_on_page = F.size(
-        F.filter(F.coalesce(F.col("page")["data"], F.array()), lambda e: e["id"].isNotNull())
-    )
+    posts_on_page = F.size(F.filter("elements", lambda e: e["id"].isNotNull()))
     summary = checkpoint_frame(
         pages.select(
             "request_id", "run_id", "page_id", "http_status", "pagination_token",

@@ -20,40 +20,37 @@ from ..schemas import PAGE, PAGE_POST
 PAGE_COLUMNS = ["page_id", "run_id", "request_id", "query", "pagination_token", "http_status", "received_at"]
 
 
-# The elements of ``data`` stay text at first: one that is no object would
-# otherwise make the whole array null.
-_PAGE_OF_TEXTS = T.StructType(
-    [T.StructField(f.name, T.ArrayType(T.StringType())) if f.name == "data" else f for f in PAGE.fields]
-)
-
-
 def unique_pages(payloads: DataFrame) -> DataFrame:
     """One row per page_id."""
     return payloads.dropDuplicates(["page_id"])
 
 
 def decoded_pages(payloads: DataFrame) -> DataFrame:
-    """Unique pages with ``page`` (the parsed body, null when it is no JSON object)."""
-    pages = unique_pages(payloads)
-    page = strict_json(utf8_text(F.col("body")), _PAGE_OF_TEXTS)
-    parsed = pages.select(*PAGE_COLUMNS, page.alias("page"))
-    elements = F.transform(F.col("page")["data"], lambda text: F.from_json(text, PAGE_POST, JSON_ONLY))
-    return parsed.withColumn("page", F.when(F.col("page").isNotNull(), F.col("page").withField("data", elements)))
+    """Unique pages with ``page`` (the parsed body, null when it is no JSON object) and its ``elements``.
+
+    ``elements`` are those of the page's ``data``; one that is no JSON object is null.
+    """
+    pages = unique_pages(payloads).select(*PAGE_COLUMNS, utf8_text(F.col("body")).alias("text"))
+    parsed = pages.withColumn("page", strict_json(F.col("text"), PAGE))
+    # An element that is no object leaves the whole array null. Such pages are read element by element.
+    mixed = F.transform(
+        F.try_variant_get(F.try_parse_json("text"), "$.data", "array<variant>"),
+        lambda e: F.when(F.schema_of_variant(e).startswith("OBJECT"), F.from_json(F.to_json(e), PAGE_POST, JSON_ONLY)),
+    )
+    elements = F.when(F.col("page").isNotNull(), F.coalesce(F.col("page")["data"], mixed, F.array()))
+    return parsed.select(*PAGE_COLUMNS, "page", elements.alias("elements"))
 
 
-def _username(element: Column, page: Column) -> Column:
-    users = F.filter(page["includes"]["users"], lambda u: u["id"] == element["author_id"])
-    return F.try_element_at(users, F.lit(1))["username"]
+def _username(element: Column, users: Column) -> Column:
+    same = F.filter(users, lambda u: u["id"] == element["author_id"])
+    return F.try_element_at(same, F.lit(1))["username"]
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per data element of readable status-200 pages, with its index."""
     readable = pages.where((F.col("http_status") == 200) & F.col("page").isNotNull())
-    return readable.select(
-        *PAGE_COLUMNS,
-        "page",
-        F.posexplode(F.coalesce(F.col("page")["data"], F.array())).alias("element_index", "element"),
-    )
+    users = F.col("page")["includes"]["users"].alias("users")
+    return readable.select(*PAGE_COLUMNS, users, F.posexplode("elements").alias("element_index", "element"))
 
 
 def page_posts(payloads: DataFrame) -> DataFrame:
@@ -71,7 +68,7 @@ def posts_of_pages(pages: DataFrame) -> DataFrame:
         el["id"].alias("tweet_id"),
         el["text"].alias("text"),
         el["author_id"].alias("author_id"),
-        _username(el, F.col("page")).alias("username"),
+        _username(el, F.col("users")).alias("username"),
         el["public_metrics"]["retweet_count"].alias("retweet_count"),
         el["public_metrics"]["like_count"].alias("like_count"),
         el["public_metrics"]["reply_count"].alias("reply_count"),

@@ -338,6 +338,10 @@ def test_good_posts_beside_a_broken_element_are_kept(spark):
         f'{{"data":[5,{{"id":"2","created_at":"{time}"}},"x",null,{{"id":"3","created_at":"{time}\\n"}}]}}',
         "{'data':[]}",
         f'{{"data":[{{"id":"4","created_at":"2024-01-11T00:00:00+99:99"}},{{"id":"5","created_at":"{time}"}}]}}',
+        # Text that reads like an element is none.
+        json.dumps({"data": [json.dumps({"id": "6", "created_at": time}), {"id": "7", "created_at": time}]}),
+        '{"data":[]}]',
+        '{"data":[]},{"data":[]}',
     ]
     rows = [(i, 1, 1, "q", None, 200, None, bytearray(b.encode())) for i, b in enumerate(bodies)]
     pages = spark.createDataFrame(
@@ -345,11 +349,12 @@ def test_good_posts_beside_a_broken_element_are_kept(spark):
         "page_id long, run_id long, request_id long, query string, pagination_token string, http_status int, "
         "received_at timestamp_ntz, body binary",
     )
-    assert sorted(r.tweet_id for r in page_posts(pages).collect()) == ["2", "5"]
+    assert sorted(r.tweet_id for r in page_posts(pages).collect()) == ["2", "5", "7"]
     bad = {(r.page_id, r.element_index, r.reason) for r in page_quarantine(pages).collect()}
     assert bad == {
         (0, 0, "missing_id"), (0, 2, "missing_id"), (0, 3, "missing_id"), (0, 4, "bad_created_at"),
-        (1, None, "invalid_json"), (2, 0, "bad_created_at"),
+        (1, None, "invalid_json"), (2, 0, "bad_created_at"), (3, 0, "missing_id"),
+        (4, None, "invalid_json"), (5, None, "invalid_json"),
     }
 
 
