@@ -15,13 +15,19 @@ from ..operators.filters import by_handles, created_within
 from ..operators.projections import to_records, to_sink_rows
 from ..operators.versions import distinct_rows, fetch_growth, latest_versions
 from ..runtime import new_folder
-from ..sources.archive import read_posts_by_day, write_posts_by_day
+from ..sources.archive import parse_post_lines, read_posts_by_day, write_posts_by_day
 from . import inputs
 
 # Clock used by the archive jobs' default window.
 DEFAULT_AS_OF = "2026-11-15 00:00:00"
 
 
+def json_archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the JSON-lines archive that do not parse or hold a wrongly typed value, with file and reason."""
+    lines = parse_post_lines(inputs.table(spark, tables_dir, "posts_json"))
+    return lines.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "reason")
+
+
 def project_post_record(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archived post as a nine-field record (missing counts become 0)."""
     return to_records(inputs.posts(spark, tables_dir))

@@ -5,6 +5,8 @@ Each job is a function of ``(spark, tables_dir)``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +15,16 @@ from ..functions.text import utf8_text
 from ..operators.filters import created_within
 from ..operators.pages import page_chains
 from ..operators.schema_docs import document_struct, parse_document
-from ..runtime import checkpoint_frame
+from ..runtime import checkpoint_frame, new_folder
 from ..schemas import COUNT_COLUMNS, SINK
 from ..sinks.staging import read_staged, stage
 from ..sinks.tables import create_if_needed, replace_rows
-from ..sources.payloads import PAGE_ROW_COLUMNS, decoded_pages, page_posts, page_quarantine
+from ..sources.archive import add_posts
+from ..sources.payloads import PAGE_ROW_COLUMNS, decoded_pages, page_posts, page_quarantine, posts_of_pages, quarantine_of_pages
 from . import inputs
 
+_log = logging.getLogger(__name__)
+
 
 def text_utf8_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw response body decoded as UTF-8, malformed bytes as U+FFFD."""
@@ -28,8 +33,14 @@ def text_utf8_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_response_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every post element of every readable page as a typed post row."""
-    return page_posts(inputs.table(spark, tables_dir, "post_payloads")).select(*PAGE_ROW_COLUMNS)
+    """Every post element of every readable page as a typed post row.
+
+    All others are written to a new folder under the work root; its path is logged.
+    """
+    payloads, folder = inputs.table(spark, tables_dir, "post_payloads"), new_folder(spark, "page-quarantine")
+    page_quarantine(payloads).write.parquet(folder)
+    _log.info("pages and elements without a post written to %s", folder)
+    return page_posts(payloads).select(*PAGE_ROW_COLUMNS)
 
 
 def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,6 +48,18 @@ def quarantine_bad_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_quarantine(inputs.table(spark, tables_dir, "post_payloads"))
 
 
+def add_pages_to_archive(spark: SparkSession, payloads: DataFrame, archive: str, quarantine: str) -> None:
+    """Add the posts on response pages to the post archive at ``archive``, fetched when their page was received.
+
+    Pages and elements that give no post are written to the new folder
+    ``quarantine``, with page_id and reason. The same pages can be added again.
+    """
+    pages = decoded_pages(payloads)
+    quarantine_of_pages(pages).write.parquet(quarantine)
+    rows = posts_of_pages(pages).withColumns({c: F.col(c).try_cast("int") for c in COUNT_COLUMNS})
+    add_posts(spark, archive, rows.withColumnsRenamed({"tweet_id": "id", "received_at": "fetched_at"}))
+
+
 def _readable(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = decoded_pages(inputs.table(spark, tables_dir, "post_payloads"))
     return pages.where((F.col("http_status") == 200) & F.col("page").isNotNull()).select(

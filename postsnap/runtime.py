@@ -54,6 +54,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of everything directly in a folder."""
+    fs, p = _fs_path(spark, path)
+    return sorted(entry.getPath().toString() for entry in fs.listStatus(p))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file at ``path``."""
     fs, p = _fs_path(spark, path)

@@ -6,23 +6,22 @@ creation date) or JSON lines with times written as ISO-8601 text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..runtime import spread_by
+from ..functions.datetimes import iso_to_utc
+from ..operators.schema_docs import strict_json
+from ..runtime import checkpoint_frame, spread_by
 from ..schemas import POST, POST_COLUMNS
 
 TIME_COLUMNS = ("created_at", "fetched_at")
 
-# Post schema of a JSON-lines archive: times arrive as text.
-POST_JSON = T.StructType(
-    [
-        T.StructField(f.name, T.StringType() if f.name in TIME_COLUMNS else f.dataType)
-        for f in POST.fields
-    ]
-    + [T.StructField("_corrupt_record", T.StringType())]
-)
+# Times of a JSON-lines archive: a date and a time of day, with an optional fraction and zone.
+JSON_TIME_PATTERN = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?\z"
 
 # Partitioned archive: the post columns plus the UTC creation date.
 POST_BY_DAY = T.StructType(POST.fields + [T.StructField("created_date", T.DateType())])
@@ -33,56 +32,70 @@ def read_posts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(POST).parquet(path)
 
 
+def parse_post_lines(lines: DataFrame, column: str = "line") -> DataFrame:
+    """Add the post columns and ``reason`` to rows that hold one archive line each.
+
+    ``reason`` is 'invalid_json' when the line is not exactly one JSON object,
+    'wrong_type' when a post field has another type than the post schema
+    (text, a whole number of 32 bits, or text that is a real date and time),
+    and null for a good line. Missing, null and undeclared fields are no
+    fault. Times with a zone are converted to UTC, others are taken as UTC.
+    """
+    texts = T.StructType([T.StructField(c, T.StringType()) for c in POST_COLUMNS])
+    values = T.StructType([T.StructField(c, T.VariantType()) for c in POST_COLUMNS])
+    parsed = lines.withColumn("_texts", strict_json(F.col(column), texts))
+    # JSON numbers, objects and lists also read as text; their types are kept by the VARIANT form.
+    parsed = parsed.withColumn("_values", F.when(F.col("_texts").isNotNull(), strict_json(F.col(column), values)))
+    columns, fits = {}, F.lit(True)
+    for field in POST.fields:
+        text, value = F.col("_texts")[field.name], F.col("_values")[field.name]
+        is_text = F.schema_of_variant(value) == "STRING"
+        if field.name in TIME_COLUMNS:
+            columns[field.name] = F.when(text.rlike(JSON_TIME_PATTERN), iso_to_utc(text))
+            fit = is_text & columns[field.name].isNotNull()
+        elif isinstance(field.dataType, T.IntegerType):
+            columns[field.name] = text.try_cast("int")
+            fit = (F.schema_of_variant(value) == "BIGINT") & columns[field.name].isNotNull()
+        else:
+            columns[field.name], fit = text, is_text
+        fits = fits & (text.isNull() | F.coalesce(fit, F.lit(False)))
+    reason = F.when(F.col("_texts").isNull(), "invalid_json").when(~fits, "wrong_type")
+    return parsed.withColumns({**columns, "reason": reason}).drop("_texts", "_values")
+
+
 def _json_lines(spark: SparkSession, path: str) -> DataFrame:
-    raw = (
-        spark.read.schema(POST_JSON)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .json(path)
-    )
-    parsed = raw.select(
-        *[
-            F.col(c).try_cast("timestamp_ntz").alias(c) if c in TIME_COLUMNS else F.col(c)
-            for c in POST_COLUMNS
-        ],
-        *[F.col(c).alias(f"_{c}_text") for c in TIME_COLUMNS],
-        "_corrupt_record",
-        F.col("_metadata.file_path").alias("_file"),
-    )
-    bad_time = F.lit(False)
-    for c in TIME_COLUMNS:
-        bad_time = bad_time | (F.col(f"_{c}_text").isNotNull() & F.col(c).isNull())
-    # The JSON reader only parses the columns a query needs, so a wrongly
-    # typed value in an unused column would go unnoticed (for example by a
-    # count). Touching every column in the check makes each line parse whole.
-    every_column = F.length(F.to_json(F.struct(*POST_COLUMNS))) < 0
-    reason = (
-        F.when(F.col("_corrupt_record").isNotNull() | every_column, "unparseable")
-        .when(bad_time, "bad_time")
-    )
-    return parsed.withColumn("_reason", reason)
-
-
-def read_json_posts(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return parse_post_lines(lines.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file")))
+
+
+def read_json_posts(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """Read a JSON-lines archive with the declared schema; bad lines are left out.
 
-    Times are ISO-8601 text without a zone and are read as zone-less UTC,
-    independent of the session time zone. See ``json_post_quarantine``.
+    They are written to the folder ``quarantine``, if one is given, replacing
+    what an earlier read has left there.
     """
-    return _json_lines(spark, path).where(F.col("_reason").isNull()).select(*POST_COLUMNS)
+    if quarantine is not None:
+        json_post_quarantine(spark, path).write.mode("overwrite").parquet(quarantine)
+    return _json_lines(spark, path).where(F.col("reason").isNull()).select(*POST_COLUMNS)
 
 
 def json_post_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a JSON-lines archive that do not parse, with file and reason."""
-    return (
-        _json_lines(spark, path)
-        .where(F.col("_reason").isNotNull())
-        .select(
-            F.col("_file").alias("file"),
-            F.col("_reason").alias("reason"),
-            F.coalesce("_corrupt_record", F.to_json(F.struct(*POST_COLUMNS))).alias("line"),
-        )
-    )
+    """Bad lines of a JSON-lines archive, with file and reason (see ``parse_post_lines``)."""
+    return _json_lines(spark, path).where(F.col("reason").isNotNull()).select("file", "reason", "line")
+
+
+def add_posts(spark: SparkSession, path: str, posts: DataFrame) -> None:
+    """Append to the archive at ``path`` each distinct row of ``posts`` that it does not hold yet.
+
+    All columns are compared, with nulls equal, so adding the same rows again
+    changes nothing. Only archived rows with an id among the new ones are
+    compared. If an append stops half-way, the next one adds what is missing.
+    """
+    new = checkpoint_frame(posts.select(*POST_COLUMNS).distinct())
+    held = read_posts(spark, path).join(new.select("id").distinct(), "id", "left_semi")
+    held = held.select(*[F.col(c).alias(f"held_{c}") for c in POST_COLUMNS])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"held_{c}")) for c in POST_COLUMNS])
+    checkpoint_frame(new.join(held, same, "left_anti")).write.mode("append").parquet(path)
 
 
 def write_json_posts(posts: DataFrame, path: str) -> None:

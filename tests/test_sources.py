@@ -189,7 +189,7 @@ def test_json_archive_round_trip(spark, sf001):
     spark.createDataFrame([('{"id": "1", "like_count": "many"}',), ("{not json",),
                            ('{"id": "2", "created_at": "yesterday"}',)], "value string").write.text(bad)
     reasons = sorted(r.reason for r in json_post_quarantine(spark, bad).collect())
-    assert reasons == ["bad_time", "unparseable", "unparseable"]
+    assert reasons == ["invalid_json", "wrong_type", "wrong_type"]
     assert read_json_posts(spark, bad).count() == 0
 
 
