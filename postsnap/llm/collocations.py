@@ -9,8 +9,8 @@ frequent are read back from there.
 Longer phrases are counted second, and only where all their word pairs are
 frequent, because no phrase is more frequent than its parts. What tasks must
 know about earlier results comes to them as a bit table of fixed size. Its
-false positives cost some work but change no result, since joins have the last
-word.
+false positives cost some work but change no result, since exact counts and
+joins have the last word.
 
 A second, independent hash shows when phrases share a fingerprint. Those few
 are counted again by their text.
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -33,11 +34,11 @@ from postsnap.llm.substring_dedup import BASE, _mix, _power, _rolling, _sums_bef
 from postsnap.runtime import checkpoint_frame
 
 UNKNOWN = "und"  # language of documents without one
-LONGEST = 4
-PAIR = 2  # phrases up to this size are counted first
+LEVELS = [(0, 1, 2), (3, 4)]  # sizes of phrases that are counted together; 0 stands for all words
+LONGEST = LEVELS[-1][-1]
 
-BLOCK_BYTES = 1 << 22  # text hashed at a time, unless a single piece is longer
-HELD_GRAMS = 1 << 21  # n-grams a task adds up before it hands them on
+BLOCK_BYTES = 1 << 20  # text hashed at a time, unless a single piece is longer
+HELD_GRAMS = 1 << 20  # n-grams a task adds up before it hands them on
 TABLE_BITS = 27
 
 # Bytes of words, of white space within a piece, and between pieces.
@@ -49,8 +50,9 @@ BREAKS = re.compile(rb"[.,;:!?\x0A-\x0D]")
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BYTE_VALUES = _mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
-COUNTS = "gram long, n long, low int, high int, pointer long"
-PHRASES = "gram long, is_long boolean, pointer long, lang string, phrase string"
+# A place is a second hash of the phrase, then 32 bits that point to its document.
+COUNTS = "gram long, n long, low long, high long"
+PHRASES = "gram long, level int, pointer long, lang string, phrase string"
 
 
 class _Block:
@@ -85,7 +87,7 @@ class _Block:
         total = self.seed[at].copy()
         for i in range(size):
             total += self.plain[at + i] * np.uint64(2 * i + 3)
-        return (_mix(total) >> np.uint64(33)).astype(np.int32)
+        return (_mix(total) >> np.uint64(33)).astype(np.int64)
 
     def phrase(self, at: int, size: int) -> str:
         words = (self.data[self.begin[i] : self.end[i]].tobytes() for i in range(at, at + size))
@@ -124,60 +126,67 @@ def _marked(table: Broadcast, values: np.ndarray) -> np.ndarray:
 
 
 def _added(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-    """Equal fingerprints of (fingerprint, count, second hash, pointer) added up."""
-    gram, n, second, pointer = (np.concatenate(columns) for columns in zip(*parts, strict=True))
+    """Equal fingerprints of (fingerprint, count, place) added up."""
+    gram, n, place = (np.concatenate(columns) for columns in zip(*parts, strict=True))
     order = np.argsort(gram)
-    gram = gram[order]
+    gram, place = gram[order], place[order]
     first = np.flatnonzero(np.concatenate([[True], gram[1:] != gram[:-1]])[: len(gram)])
     if len(first):
-        second, pointer = second[order], pointer[order]
-        columns = [
-            gram[first].view(np.int64),
-            np.add.reduceat(n[order], first),
-            np.minimum.reduceat(second, first),
-            np.maximum.reduceat(second, first),
-            np.minimum.reduceat(pointer, first),
-        ]
+        n = np.add.reduceat(n[order], first)
+        columns = [gram[first].view(np.int64), n, np.minimum.reduceat(place, first), np.maximum.reduceat(place, first)]
         for start in range(0, len(first), 1 << 17):
             part = [pa.array(c[start : start + (1 << 17)]) for c in columns]
-            yield pa.RecordBatch.from_arrays(part, ["gram", "n", "low", "high", "pointer"])
+            yield pa.RecordBatch.from_arrays(part, ["gram", "n", "low", "high"])
 
 
-def _count(texts: DataFrame, bits: int, sizes: tuple[int, ...], pairs: Broadcast | None = None) -> DataFrame:
-    """Fingerprints of all phrases of the given sizes with their counts; size 0 counts all words.
+def _candidates(
+    batch: pa.RecordBatch, bits: int, sizes: tuple[int, ...], parts: Broadcast | None
+) -> Iterator[tuple[_Block, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """All phrases of the given sizes: their block and size, and arrays of first words, fingerprints and counts.
 
-    With ``pairs``, phrases with an unmarked word pair are left out.
+    With ``parts``, phrases are left out if any part that is one word shorter than the smallest size is not marked.
     """
+    for block in _blocks(batch, bits):
+        if parts is not None:
+            frequent = np.zeros(len(block.begin) + LONGEST, bool)
+            at, grams = block.grams(sizes[0] - 1)
+            frequent[at[_marked(parts, grams)]] = True
+        for size in sizes:
+            at, grams = block.grams(size)
+            if parts is not None:
+                keep = np.logical_and.reduce([frequent[at + i] for i in range(size - sizes[0] + 2)])
+                at, grams = at[keep], grams[keep]
+            n = np.ones(len(at), np.int64)
+            if size == 0:  # all words of a text at once
+                _, first, n = np.unique(block.text, return_index=True, return_counts=True)
+                at, grams = at[first], grams[first]
+            yield block, size, at, grams, n
+
+
+def _count(texts: DataFrame, bits: int, sizes: tuple[int, ...], parts: Broadcast | None) -> DataFrame:
+    """Fingerprints of all phrases of the given sizes with their counts; ``parts`` as for ``_candidates``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
             pointers = batch.column("pointer").to_numpy()
-            for block in _blocks(batch, bits):
-                usual = np.zeros(len(block.begin) + LONGEST, bool)
-                if pairs is not None:
-                    at, grams = block.grams(2)
-                    usual[at[_marked(pairs, grams)]] = True
-                for size in sizes:
-                    at, grams = block.grams(size)
-                    if pairs is not None:
-                        keep = np.logical_and.reduce([usual[at + i] for i in range(size - 1)])
-                        at, grams = at[keep], grams[keep]
-                    n = np.ones(len(at), np.int64)
-                    if size == 0:  # all words of a text at once
-                        _, first, n = np.unique(block.text, return_index=True, return_counts=True)
-                        at, grams = at[first], grams[first]
-                    held.append((grams, n, block.second(at, size), pointers[block.text[at]]))
+            for block, size, at, grams, n in _candidates(batch, bits, sizes, parts):
+                held.append((grams, n, block.second(at, size) << 32 | pointers[block.text[at]]))
                 if sum(len(part[0]) for part in held) >= HELD_GRAMS:
                     yield from _added(held)
                     held = []
         if held:
             yield from _added(held)
 
-    sums = [F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("pointer").alias("pointer")]
+    sums = [F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")]
     return texts.mapInArrow(run, COUNTS).groupBy("gram").agg(*sums)
 
 
+def _high(pointers: np.ndarray) -> np.ndarray:
+    """Pointers moved to the half of a number that bit tables go by."""
+    return pointers.astype(np.uint64) << np.uint64(32)
+
+
 def _phrases(texts: DataFrame, bits: int, table: Broadcast, by_pointer: bool) -> DataFrame:
     """The text of every place of a marked phrase.
 
@@ -187,13 +196,13 @@ def _phrases(texts: DataFrame, bits: int, table: Broadcast, by_pointer: bool) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if by_pointer:
-                batch = batch.filter(pa.array(_marked(table, batch.column("pointer").to_numpy().view(np.uint64))))
+                batch = batch.filter(pa.array(_marked(table, _high(batch.column("pointer").to_numpy()))))
             pointers, langs = batch.column("pointer").to_numpy(), batch.column("lang").to_pylist()
             for block in _blocks(batch, bits):
                 rows = []
-                for size in range(LONGEST + 1):
+                for level, size in ((level, size) for level, sizes in enumerate(LEVELS) for size in sizes):
                     at, grams = block.grams(size)
-                    pointed = grams ^ pointers[block.text[at]].view(np.uint64) if by_pointer else grams
+                    pointed = grams ^ _high(pointers[block.text[at]]) if by_pointer else grams
                     chosen = np.flatnonzero(_marked(table, pointed))
                     at, grams = at[chosen], grams[chosen]
                     if by_pointer:  # one place in each text is enough
@@ -201,10 +210,12 @@ def _phrases(texts: DataFrame, bits: int, table: Broadcast, by_pointer: bool) ->
                         at, grams = at[once], grams[once]
                     for i, gram in zip(at.tolist(), grams.view(np.int64).tolist(), strict=True):
                         text = block.text[i]
-                        rows.append((gram, size > PAIR, int(pointers[text]), langs[text], block.phrase(i, size)))
+                        rows.append((gram, level, int(pointers[text]), langs[text], block.phrase(i, size)))
                 if rows:
-                    names = ["gram", "is_long", "pointer", "lang", "phrase"]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
+                    columns = zip(*rows, strict=True)
+                    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.string()]
+                    arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays(arrays, ["gram", "level", "pointer", "lang", "phrase"])
 
     return texts.mapInArrow(run, PHRASES)
 
@@ -228,20 +239,26 @@ def frequent_phrases(
     spark = docs.sparkSession
     limit_batches(spark)
     lang, text = F.coalesce(docs[lang_column], F.lit(UNKNOWN)), docs[text_column]
-    pointer = F.xxhash64(docs[id_column], lang, text)  # differs even between copies, so no document is pointed to by all
+    # Pointers differ between copies, so no document is pointed to by all.
+    pointer = F.xxhash64(docs[id_column], lang, text).bitwiseAND(F.lit(0xFFFFFFFF))
     texts = docs.select(pointer.alias("pointer"), lang.alias("lang"), text.alias("text"))
 
-    short = checkpoint_frame(_count(texts, fingerprint_bits, (0, 1, 2)).where(F.col("n") >= least))
-    pairs = _table(short.select("gram"))
-    long = checkpoint_frame(_count(texts, fingerprint_bits, (3, 4), pairs).where(F.col("n") >= least))
-    counted = short.withColumn("is_long", F.lit(False)).unionAll(long.withColumn("is_long", F.lit(True)))
-
-    sound, shared = counted.where("low = high"), counted.where("low <> high").select("gram", "is_long")
-    marks = sound.select(F.col("gram").bitwiseXOR(F.col("pointer"))).union(sound.select("pointer"))
-    named = _phrases(texts, fingerprint_bits, _table(marks), by_pointer=True).dropDuplicates(["gram", "is_long", "pointer"])
-    found = sound.join(named, ["gram", "is_long", "pointer"]).select("lang", "phrase", "n")
+    counted, frequent = [], None
+    for level, sizes in enumerate(LEVELS):
+        found = checkpoint_frame(_count(texts, fingerprint_bits, sizes, frequent).where(F.col("n") >= least))
+        frequent = _table(found.select("gram"))
+        counted.append(found.withColumns({"level": F.lit(level), "pointer": F.col("low").bitwiseAND(F.lit(0xFFFFFFFF))}))
+    counted = reduce(DataFrame.unionAll, counted)
+
+    is_one = F.shiftright("low", 32) == F.shiftright("high", 32)
+    sound, shared = counted.where(is_one), counted.where(~is_one).select("gram", "level")
+    high = F.shiftleft("pointer", 32)
+    table = _table(sound.select(F.col("gram").bitwiseXOR(high)).union(sound.select(high)))
+    key = ["gram", "level", "pointer"]
+    named = _phrases(texts, fingerprint_bits, table, by_pointer=True).dropDuplicates(key)
+    found = sound.join(named, key).select("lang", "phrase", "n")
     if not shared.isEmpty():
-        again = _phrases(texts, fingerprint_bits, _table(shared), by_pointer=False).join(shared, ["gram", "is_long"], "left_semi")
+        again = _phrases(texts, fingerprint_bits, _table(shared), by_pointer=False).join(shared, ["gram", "level"], "left_semi")
         again = again.groupBy("lang", "phrase").agg(F.count("*").alias("n"))
         found = found.unionAll(again.where(F.col("n") >= least))
     return found
