@@ -231,6 +231,7 @@ def remove_repeated_passages(
         told.select(docs[id_column].alias("id"), F.explode(candidates(text, single.single)).alias("hash"))
         .groupBy("hash")
         .agg(F.min("id").alias("first_id"))
+        .where("first_id IS NOT NULL")
         .groupBy("first_id")
         .agg(F.collect_list("hash").alias("first"))
     )
