@@ -43,9 +43,10 @@ def parse_post_lines(lines: DataFrame, column: str = "line") -> DataFrame:
     """
     texts = T.StructType([T.StructField(c, T.StringType()) for c in POST_COLUMNS])
     values = T.StructType([T.StructField(c, T.VariantType()) for c in POST_COLUMNS])
-    parsed = lines.withColumn("_texts", strict_json(F.col(column), texts))
+    # Exploding an array of one keeps later filters from parsing the line again for every field they look at.
+    parsed = lines.withColumn("_texts", F.explode(F.array(strict_json(F.col(column), texts))))
     # JSON numbers, objects and lists also read as text; their types are kept by the VARIANT form.
-    parsed = parsed.withColumn("_values", F.when(F.col("_texts").isNotNull(), strict_json(F.col(column), values)))
+    parsed = parsed.withColumn("_values", F.explode(F.array(strict_json(F.col(column), values))))
     columns, fits = {}, F.lit(True)
     for field in POST.fields:
         text, value = F.col("_texts")[field.name], F.col("_values")[field.name]
