@@ -2,7 +2,7 @@
 
 A file holds blocks of about ``BLOCK_TOKENS`` ids in ascending document order.
 Within a block, frequent pairs of neighbouring ids are replaced by a new
-symbol, again and again; the block stores one rule for each new symbol, how
+symbol until no frequent pair is left; the block stores one rule for each new symbol, how
 many ids it expands to, and the remaining symbols. With the expansion lengths
 any range of ids can be decoded without its neighbours.
 
@@ -27,53 +27,93 @@ from postsnap.llm.batches import limit_batches
 from postsnap.llm.token_ids import word_ids
 
 BLOCK_TOKENS = 1 << 20
-ROUNDS = 5
 LEAST_REPEATS = 8  # a rule takes the room of four symbols
-BUCKET_BITS = 18
+BUCKET_BITS = 20
 
 BLOCKS = (
     "shard int, first_token long, doc_ids array<long>, lengths array<long>, "
     "first_rule int, rules array<int>, expansions array<int>, symbols array<int>"
 )
+_COLUMNS = [column.split()[0] for column in BLOCKS.split(", ")]
 
 
 def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """The first rule's number, the rules (one row of two symbols each) and the remaining symbols."""
-    symbols = ids.astype(np.int64)
-    first_rule = int(symbols.max(initial=0)) + 1
+    """The first rule's number, the rules (one row of two symbols each) and the remaining symbols.
+
+    In the end no pair occurs ``LEAST_REPEATS`` times. A round replaces a pair wherever neither
+    overlapping pair is more frequent. Only new neighbours can make a pair more frequent, so later
+    rounds look only at those and at pairs that were frequent and gave way.
+    """
+    n = len(ids)
+    symbols = np.append(ids, 0).astype(np.int64)
+    first_rule = following = int(symbols.max()) + 1
+    after, before = np.minimum(np.arange(1, n + 2), n), np.arange(-1, n)
+    open_, kept, priority = (np.full(n + 1, x) for x in (True, True, 0))
     rules = [np.zeros((0, 2), np.int64)]
-    following = first_rule
-    for i in range(ROUNDS):
-        # The most frequent pairs go first, so that rarer ones don't break them up.
-        least = max(LEAST_REPEATS, len(symbols) // (500 * 4**i))
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-        often = np.flatnonzero(np.bincount(bucket, minlength=1 << BUCKET_BITS)[bucket] >= least)
-        chosen = np.full(1 << BUCKET_BITS, -1)
-        chosen[bucket[often]] = pairs[often]  # one pair of each bucket; others get their turn later
-        at = often[pairs[often] == chosen[bucket[often]]]
-        at = at[np.bincount(bucket[at], minlength=1 << BUCKET_BITS)[bucket[at]] >= least]
-        if len(at):
-            run = np.concatenate([[True], np.diff(at) > 1])
-            begin = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
-            at = at[(np.arange(len(at)) - begin) % 2 == 0]  # pairs that overlap take turns
-        used, rule = np.unique(bucket[at], return_inverse=True)
-        rules.append(np.stack([chosen[used] >> 32, chosen[used] & 0xFFFFFFFF], axis=1))
+    while True:
+        at = np.flatnonzero(open_)
+        at = at[after[at] < n]
+        pairs = symbols[at] << 32 | symbols[after[at]]
+        often = _maybe_frequent(pairs)
+        at, pairs = at[often], pairs[often]
+        kinds, kind, count = np.unique(pairs, return_inverse=True, return_counts=True)
+        often = count[kind] >= LEAST_REPEATS
+        at, kind = at[often], kind[often]
+        if not len(at):
+            kept[n] = False
+            return first_rule, np.concatenate(rules), symbols[kept]
+
+        rank = np.empty(len(kinds), np.int64)
+        rank[np.argsort(count, kind="stable")] = np.arange(1, len(kinds) + 1)
+        own = priority[at] = rank[kind]
+        left, right = priority[before[at]], priority[after[at]]
+        priority[at] = 0
+        place = np.arange(len(at))
+        turn = place - np.maximum.accumulate(np.where(left == own, 0, place))
+        chosen = (own >= left) & (own >= right) & (turn % 2 == 0)  # equal pairs that overlap take turns
+        # The most frequent pair always keeps half of its places, so every round makes a rule.
+        chosen &= (np.bincount(kind[chosen], minlength=len(kinds)) >= LEAST_REPEATS // 2)[kind]
+
+        open_[:] = False
+        open_[at] = True
+        at = at[chosen]
+        used, rule = np.unique(kind[chosen], return_inverse=True)
+        rules.append(np.stack([kinds[used] >> 32, kinds[used] & 0xFFFFFFFF], axis=1))
         symbols[at] = following + rule
-        symbols = np.delete(symbols, at + 1)
         following += len(used)
-    return first_rule, np.concatenate(rules), symbols
+        gone = after[at]
+        kept[gone] = open_[gone] = False
+        after[at] = after[gone]
+        before[after[at]] = at
+        open_[at] = open_[before[at]] = True
+
+
+def _maybe_frequent(pairs: np.ndarray) -> np.ndarray:
+    """False for most pairs that are rare, found without sorting."""
+    bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    return np.bincount(bucket, minlength=1 << BUCKET_BITS)[bucket] >= LEAST_REPEATS
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarray:
-    """The ids that some symbols stand for."""
-    while (nested := symbols >= first_rule).any():
-        lengths = 1 + nested
-        at = (np.cumsum(lengths) - lengths)[nested]
-        pair = rules[symbols[nested] - first_rule]
-        symbols = np.repeat(symbols, lengths)
-        symbols[at], symbols[at + 1] = pair[:, 0], pair[:, 1]
-    return symbols
+def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int, expansions: np.ndarray | None = None) -> np.ndarray:
+    """The ids that some symbols stand for; ``expansions`` are the rules' lengths, if known."""
+    if expansions is None:
+        expansions = expansion_lengths(rules, first_rule)
+    sizes = np.ones(len(symbols), np.int64)
+    nested = np.flatnonzero(symbols >= first_rule)
+    sizes[nested] = expansions[symbols[nested] - first_rule]
+    at = np.cumsum(sizes) - sizes
+    ids = np.empty(sizes.sum(), np.int64)
+    ids[at] = symbols
+    at, rule = at[nested], symbols[nested] - first_rule
+    while len(at):  # every rule's left symbol takes its place, and the right one follows
+        left, right = rules[rule].T
+        before = np.ones(len(at), np.int64)
+        longer = left >= first_rule
+        before[longer] = expansions[left[longer] - first_rule]
+        ids[at], ids[at + before] = left, right
+        at, rule = np.concatenate([at, at + before]), np.concatenate([left, right]) - first_rule
+        at, rule = at[rule >= 0], rule[rule >= 0]
+    return ids
 
 
 def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
@@ -87,13 +127,14 @@ def expansion_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
 def decode_range(block: dict, start: int, stop: int) -> np.ndarray:
     """The ids from ``start`` up to ``stop`` of a block, expanding only the symbols that hold them."""
     symbols, first_rule = np.asarray(block["symbols"], np.int64), block["first_rule"]
+    expansions = np.asarray(block["expansions"], np.int64)
     sizes = np.ones(len(symbols), np.int64)
     nested = symbols >= first_rule
-    sizes[nested] = np.asarray(block["expansions"], np.int64)[symbols[nested] - first_rule]
+    sizes[nested] = expansions[symbols[nested] - first_rule]
     ends = np.cumsum(sizes)
     low, high = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop) + 1
     before = ends[low] - sizes[low] if low < len(ends) else start
-    ids = expand(symbols[low:high], np.asarray(block["rules"], np.int64).reshape(-1, 2), first_rule)
+    ids = expand(symbols[low:high], np.asarray(block["rules"], np.int64).reshape(-1, 2), first_rule, expansions)
     return ids[start - before : stop - before]
 
 
@@ -115,17 +156,14 @@ def write_token_files(
 
         def block() -> pa.RecordBatch:
             first_rule, rules, symbols = compress(np.frombuffer(b"".join(ids), "<u4"))
-            row = {
-                "shard": shard,
-                "first_token": written,
-                "doc_ids": names,
-                "lengths": [len(i) // 4 for i in ids],
-                "first_rule": first_rule,
-                "rules": rules.ravel(),
-                "expansions": expansion_lengths(rules, first_rule),
-                "symbols": symbols,
-            }
-            return pa.RecordBatch.from_pylist([row], schema=_BLOCK_SCHEMA)
+            lengths = [len(i) // 4 for i in ids]
+            lists = (names, lengths, rules.ravel(), expansion_lengths(rules, first_rule), symbols)
+            doc_ids, lengths, *numbers = (
+                pa.ListArray.from_arrays([0, len(values)], pa.array(values, kind))
+                for values, kind in zip(lists, (pa.int64(), pa.int64(), *[pa.int32()] * 3), strict=True)
+            )
+            shard_, first, rule = pa.array([shard], pa.int32()), pa.array([written]), pa.array([first_rule], pa.int32())
+            return pa.RecordBatch.from_arrays([shard_, first, doc_ids, lengths, rule, *numbers], _COLUMNS)
 
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -143,20 +181,6 @@ def write_token_files(
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(path, compression="zstd")
 
 
-_BLOCK_SCHEMA = pa.schema(
-    {
-        "shard": pa.int32(),
-        "first_token": pa.int64(),
-        "doc_ids": pa.list_(pa.int64()),
-        "lengths": pa.list_(pa.int64()),
-        "first_rule": pa.int32(),
-        "rules": pa.list_(pa.int32()),
-        "expansions": pa.list_(pa.int32()),
-        "symbols": pa.list_(pa.int32()),
-    }
-)
-
-
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (little-endian unsigned 32-bit numbers)."""
 
@@ -164,8 +188,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 block = {name: batch.column(name)[i] for name in batch.schema.names}
-                rules, symbols = (block[c].values.to_numpy().astype(np.int64) for c in ("rules", "symbols"))
-                ids = expand(symbols, rules.reshape(-1, 2), block["first_rule"].as_py()).astype("<u4")
+                rules, sizes, symbols = (block[c].values.to_numpy().astype(np.int64) for c in ("rules", "expansions", "symbols"))
+                ids = expand(symbols, rules.reshape(-1, 2), block["first_rule"].as_py(), sizes).astype("<u4")
                 ends = np.cumsum(block["lengths"].values.to_numpy())
                 starts = np.concatenate([[0], ends[:-1]])
                 parts = [ids[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
@@ -178,5 +202,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     before = F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     shards = sizes.select("shard", F.coalesce(before, F.lit(0)).alias("before"))
     placed = blocks.join(F.broadcast(shards), "shard").withColumn("start", F.col("first_token") + F.col("before"))
-    needed = placed.select("start", "doc_ids", "lengths", "first_rule", "rules", "symbols")
+    needed = placed.select("start", "doc_ids", "lengths", "first_rule", "rules", "expansions", "symbols")
     return needed.mapInArrow(documents, "doc_id long, start long, ids binary")

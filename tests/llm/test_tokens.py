@@ -86,6 +86,11 @@ def test_grammar_round_trip_and_random_access():
     for ids in (np.zeros(0, int), np.zeros(5000, int), rnd.integers(0, 9, 20_000), np.tile(rnd.integers(0, 40_000, 300), 50)):
         first_rule, rules, symbols = token_files.compress(ids)
         assert (token_files.expand(symbols, rules, first_rule) == ids).all()
+        uses = defaultdict(set)  # places of each pair, without those that overlap the one before
+        for i, pair in enumerate(zip(symbols[:-1].tolist(), symbols[1:].tolist(), strict=True)):
+            if i - 1 not in uses[pair]:
+                uses[pair].add(i)
+        assert max(map(len, uses.values()), default=0) < token_files.LEAST_REPEATS
         block = {
             "first_rule": first_rule,
             "rules": rules.ravel(),
