@@ -27,8 +27,8 @@ from postsnap.llm.batches import limit_batches
 from postsnap.llm.token_ids import word_ids
 
 BLOCK_TOKENS = 1 << 20
+CACHED_PIECES = 400_000  # about 80 MB in every worker
 LEAST_REPEATS = 8  # a rule takes the room of four symbols
-BUCKET_BITS = 20
 
 BLOCKS = (
     "shard int, first_token long, doc_ids array<long>, lengths array<long>, "
@@ -54,32 +54,42 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         at = np.flatnonzero(open_)
         at = at[after[at] < n]
         pairs = symbols[at] << 32 | symbols[after[at]]
-        often = _maybe_frequent(pairs)
-        at, pairs = at[often], pairs[often]
-        kinds, kind, count = np.unique(pairs, return_inverse=True, return_counts=True)
-        often = count[kind] >= LEAST_REPEATS
-        at, kind = at[often], kind[often]
+        bits = len(at).bit_length() + 1
+        bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
+        often = np.flatnonzero(np.bincount(bucket, minlength=1 << bits)[bucket] >= LEAST_REPEATS)
+        at, pairs, bucket = at[often], pairs[often], bucket[often]
+        open_[:] = False
+        open_[at] = True
         if not len(at):
             kept[n] = False
             return first_rule, np.concatenate(rules), symbols[kept]
 
-        rank = np.empty(len(kinds), np.int64)
-        rank[np.argsort(count, kind="stable")] = np.arange(1, len(kinds) + 1)
-        own = priority[at] = rank[kind]
+        # One pair of each bucket has its turn; others stay open for the next rounds.
+        pair_of = np.zeros(1 << bits, np.int64)
+        pair_of[bucket] = pairs
+        turn = pair_of[bucket] == pairs
+        at, bucket = at[turn], bucket[turn]
+        count = np.bincount(bucket, minlength=1 << bits)
+        often = count[bucket] >= LEAST_REPEATS
+        open_[at[~often]] = False
+        at, bucket = at[often], bucket[often]
+
+        own = priority[at] = count[bucket] << bits | bucket
         left, right = priority[before[at]], priority[after[at]]
         priority[at] = 0
         place = np.arange(len(at))
-        turn = place - np.maximum.accumulate(np.where(left == own, 0, place))
-        chosen = (own >= left) & (own >= right) & (turn % 2 == 0)  # equal pairs that overlap take turns
-        # The most frequent pair always keeps half of its places, so every round makes a rule.
-        chosen &= (np.bincount(kind[chosen], minlength=len(kinds)) >= LEAST_REPEATS // 2)[kind]
-
-        open_[:] = False
-        open_[at] = True
-        at = at[chosen]
-        used, rule = np.unique(kind[chosen], return_inverse=True)
-        rules.append(np.stack([kinds[used] >> 32, kinds[used] & 0xFFFFFFFF], axis=1))
-        symbols[at] = following + rule
+        in_run = place - np.maximum.accumulate(np.where(left == own, 0, place))
+        chosen = (own >= left) & (own >= right) & (in_run % 2 == 0)  # equal pairs that overlap take turns
+        at, bucket = at[chosen], bucket[chosen]
+        # The most frequent pair always keeps half of its places, so no round is in vain.
+        uses = np.bincount(bucket, minlength=1 << bits)
+        used = np.flatnonzero(uses >= LEAST_REPEATS // 2)
+        enough = uses[bucket] >= LEAST_REPEATS // 2
+        at, bucket = at[enough], bucket[enough]
+        rules.append(np.stack([pair_of[used] >> 32, pair_of[used] & 0xFFFFFFFF], axis=1))
+        number = uses
+        number[used] = np.arange(following, following + len(used))
+        symbols[at] = number[bucket]
         following += len(used)
         gone = after[at]
         kept[gone] = open_[gone] = False
@@ -88,12 +98,6 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
         open_[at] = open_[before[at]] = True
 
 
-def _maybe_frequent(pairs: np.ndarray) -> np.ndarray:
-    """False for most pairs that are rare, found without sorting."""
-    bucket = (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
-    return np.bincount(bucket, minlength=1 << BUCKET_BITS)[bucket] >= LEAST_REPEATS
-
-
 def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int, expansions: np.ndarray | None = None) -> np.ndarray:
     """The ids that some symbols stand for; ``expansions`` are the rules' lengths, if known."""
     if expansions is None:
@@ -151,7 +155,7 @@ def write_token_files(
     end = end_id.to_bytes(4, "little")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, written = word_ids(tokenizer), TaskContext.get().partitionId(), 0
+        words, shard, written = word_ids(tokenizer, CACHED_PIECES), TaskContext.get().partitionId(), 0
         names, ids, size = [], [], 0
 
         def block() -> pa.RecordBatch:

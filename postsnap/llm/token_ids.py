@@ -43,12 +43,12 @@ def latin_splitter(description: dict) -> Callable[[str], list[str]]:
 class PieceIds(dict):
     """Ids of the pieces that the tokenizer splits texts into, as little-endian unsigned 32-bit numbers."""
 
-    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]]):
-        self.encode = encode
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]], cached: int = CACHED):
+        self.encode, self.cached = encode, cached
         self.map_bytes = tokenizer.pre_tokenizer.pre_tokenize_str
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED:
+        if len(self) >= self.cached:
             self.clear()
         mapped = piece if piece.isascii() and piece.isprintable() else self.map_bytes(piece)[0][0]
         self[piece] = ids = array("I", self.encode(mapped)).tobytes()
@@ -63,14 +63,14 @@ class WordIds(dict):
     space, and new words are encoded as a whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached: int = CACHED):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             description = json.load(file)
         self.added = re.compile("|".join(re.escape(t["content"]) for t in description["added_tokens"]) or r"(?!)").search
         self.split_latin = latin_splitter(description)
         tokenize = self.tokenizer.model.tokenize
-        self.piece = PieceIds(self.tokenizer, lambda piece: [t.id for t in tokenize(piece)]).__getitem__
+        self.piece = PieceIds(self.tokenizer, lambda piece: [t.id for t in tokenize(piece)], cached).__getitem__
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED:
@@ -91,9 +91,9 @@ class WordIds(dict):
 
 
 @cache
-def word_ids(path: str) -> WordIds:
-    """One cache of words for all tasks that a Python worker runs."""
-    return WordIds(path)
+def word_ids(path: str, cached: int = CACHED) -> WordIds:
+    """One cache of words for all tasks that a Python worker runs; it keeps ``cached`` pieces of Latin texts."""
+    return WordIds(path, cached)
 
 
 def token_ids(text: Column, tokenizer: str) -> Column:
