@@ -12,8 +12,8 @@ number of words as weight, so all training text counts. Since a score is a sum
 of one part for each context word, two matrix products give the normalising
 constants of all contexts, and scoring a word is a look-up.
 
-Counts of all words stay in Spark. Tasks know the ``KNOWN_WORDS`` most
-frequent ones; the rest are joined to the documents that have them.
+Counts of all words stay in Spark. Tasks know the most frequent ones, at most
+``KNOWN_WORDS``; the rest are joined to the documents that have them.
 """
 
 from __future__ import annotations
@@ -62,6 +62,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "word string, n long").where("n > 0").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> list[tuple[str, int]]:
+    """Words and counts above the lowest count that at most ``most`` words reach, most frequent first.
+
+    The limit comes from a histogram in steps of about 4 %, so no task sends words that aren't used.
+    """
+    step = F.floor(16 * F.log2("n"))
+    histogram = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # under 1100 rows
+    reached = np.cumsum([r["count"] for r in histogram])
+    steps = [r.step for r, words in zip(histogram, reached, strict=True) if words <= most]
+    rows = counts.where(step >= steps[-1]).collect() if steps else []
+    return sorted(((r.word, r.n) for r in rows), key=lambda r: (-r[1], r[0]))
+
+
 class Symbols:
     """Which symbol every word is, and what tasks know of the frequent ones."""
 
@@ -187,7 +200,7 @@ def score_documents(
     training = docs.where(F.col(is_training)).select(text_column)
     counts = checkpoint_frame(count_words(training))
     total, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    known = [(r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()]
+    known = _most_frequent(counts, KNOWN_WORDS)
     if END not in dict(known):
         ends = counts.where(F.col("word") == END).first()
         known.append((END, ends.n if ends else 0))

@@ -1,6 +1,8 @@
 """Models on held-out rows, neighbours against brute force, and queries against SQL."""
 
+import math
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -45,6 +47,22 @@ def test_model_beats_word_frequencies_on_held_out_texts(spark, docs, no_docs):
     assert language_model.score_documents(no_docs.withColumn("is_training", F.lit(True))).count() == 0
 
 
+@pytest.mark.parametrize("known_words", [5, 200_000])
+def test_frequency_scores_equal_a_plain_count(spark, docs, odd_rows, monkeypatch, known_words):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", known_words)
+    split = [[*("".join(c.lower() if c.isascii() else c for c in text or "").encode().split()), b""] for _, text, _ in odd_rows]
+    learnt = [words for (i, _, _), words in zip(odd_rows, split, strict=True) if i is not None and i % 2]
+    counts = Counter(w for words in learnt for w in words)
+    total = sum(counts.values())
+    norm = math.log10(total + 0.1 * (len(counts) + 1))
+    expected = [
+        (len(words), sum(w in counts for w in words), total, sum(math.log10(counts[w] + 0.1) - norm for w in words)) for words in split
+    ]
+    scored = language_model.score_documents(docs.withColumn("is_training", F.col("doc_id") % 2 == 1))
+    got = [tuple(r) for r in scored.select("n_tokens", "n_known", "train_tokens", "base_score").collect()]
+    assert np.allclose(sorted(got), sorted(expected), rtol=1e-9)
+
+
 def test_probabilities_of_all_symbols_sum_to_one():
     near, far, total = language_model.LogBilinear(np.arange(language_model.SIZE, dtype=float)).tables()
     for last, before in ((0, 0), (3, 1000), (1064, 7)):
