@@ -15,7 +15,7 @@ from postsnap.operators.schema_docs import (
     validate_documents,
 )
 from postsnap.operators.versions import latest_versions
-from postsnap.plans.snapshots import posts_of_runs, recent_posts
+from postsnap.plans.snapshots import posts_of_runs, posts_with_runs, recent_posts, row_per_run
 from postsnap.schemas import POST, SINK_COLUMNS
 
 AS_OF = "2024-01-12 00:00:00"
@@ -75,6 +75,17 @@ def test_posts_whose_newest_fetch_left_the_window_are_left_out(spark):
     assert sorted((r.run_id, r.id) for r in posts_of_runs(archive, runs).collect()) == [(1, "3"), (1, "5"), (2, "4"), (4, "1")]
 
 
+def test_a_post_of_many_runs_moves_once_for_each_clock_day(spark):
+    archive = spark.createDataFrame([post("1"), post("1")], POST)
+    clocks = [(i, "user_7", T0 + dt.timedelta(hours=i % 200)) for i in range(400)]
+    runs = spark.createDataFrame(clocks, "run_id long, handle string, as_of timestamp_ntz")
+    created = archive.first().created_at
+    wanted = [i for i, _, clock in clocks if clock - dt.timedelta(days=7) <= created < clock]
+    rows = posts_with_runs(archive, runs)
+    assert len(wanted) > 300 and rows.count() <= 8
+    assert sorted(r.run_id for r in row_per_run(rows).collect()) == wanted
+
+
 def test_records_and_sink_rows(spark, ):
     rows = [post("007", likes=None, text=None, created=dt.datetime(2024, 1, 5, 4, 5, 6, 999999))]
     df = spark.createDataFrame(rows, POST)
