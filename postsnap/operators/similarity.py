@@ -48,43 +48,47 @@ def similar_pairs(
 ) -> DataFrame:
     """Pairs (a, b), a < b as numbers, whose shingle sets have Jaccard >= threshold."""
     worded = docs.select(F.col(key).alias("key"), words_of(F.col(text)).alias("words"))
-    shingled = worded.select("key", word_shingles(F.col("words")).alias("sh")).where(
-        F.col("sh").isNotNull()
+    shingled = worded.withColumn("sh", F.array_sort(word_shingles(F.col("words")))).where(F.col("sh").isNotNull())
+    # Words hold no space. Joined, they are a fraction of the size of their shingles, which are made again when needed.
+    texts = shingled.select(
+        "key", F.array_join("words", " ").alias("words"), F.unhex(F.sha2(F.array_join("sh", "\u0002"), 256)).alias("set_id")
     )
-    shingled = shingled.withColumn("sh", F.array_sort("sh")).withColumn(
-        "set_id", F.sha2(F.array_join("sh", "\u0002"), 256)
-    )
-    # Several branches below read the shingle sets: compute them once and
+    # Several branches below read the texts: prepare them once and
     # cut the lineage with a reliable checkpoint in the shared folder.
-    shingled = checkpoint_frame(shingled)
+    texts = checkpoint_frame(texts)
     # One row per distinct shingle set.
-    sets = shingled.groupBy("set_id").agg(F.first("sh").alias("sh"))
+    sets = texts.groupBy("set_id").agg(F.first("words").alias("words"))
+    sh = word_shingles(F.split("words", " "))
     # MinHash: one row per (set, shingle), then one min aggregate per hash
     # function, all inside generated code.
-    hashed = sets.select("set_id", F.explode("sh").alias("s")).select("set_id", F.xxhash64("s").alias("h"))
+    hashed = sets.select("set_id", F.explode(sh).alias("s")).select("set_id", F.xxhash64("s").alias("h"))
     sig = hashed.groupBy("set_id").agg(
         *[F.min(F.xxhash64("h", F.lit(i))).alias(f"m{i}") for i in range(bands * rows)]
     )
     band_keys = F.array(
-        *[F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
-    )
-    banded = checkpoint_frame(
-        sig.select("set_id", F.posexplode(band_keys).alias("band", "bucket")).join(sets, "set_id")
+        *[F.xxhash64(F.lit(b), *[F.col(f"m{b * rows + j}") for j in range(rows)]) for b in range(bands)]
     )
-    a, b = banded.alias("a"), banded.alias("b")
+    # The search for candidates moves two numbers for each set and band. Sets are fetched
+    # by number afterwards; if two share one, the exact index below still tells them apart.
+    number = F.xxhash64("set_id").alias("number")
+    signatures = checkpoint_frame(sig.select(number, band_keys.alias("buckets")))
+    banded = signatures.select("number", F.explode("buckets").alias("bucket"))
     candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.set_id") < F.col("b.set_id"))
-        .select(F.col("a.set_id").alias("sa"), F.col("a.sh").alias("sha"),
-                F.col("b.set_id").alias("sb"), F.col("b.sh").alias("shb"))
-        .dropDuplicates(["sa", "sb"])
+        banded.select("bucket", F.col("number").alias("na"))
+        .join(banded.select("bucket", F.col("number").alias("nb")), "bucket")
+        .where("na < nb")
+        .select("na", "nb")
+        .distinct()
+        .join(sets.select(number.alias("na"), F.col("set_id").alias("sa"), F.col("words").alias("wa")), "na")
+        .join(sets.select(number.alias("nb"), F.col("set_id").alias("sb"), F.col("words").alias("wb")), "nb")
+        .select("sa", "sb", word_shingles(F.split("wa", " ")).alias("sha"), word_shingles(F.split("wb", " ")).alias("shb"))
     )
     inter = F.size(F.array_intersect("sha", "shb"))
     union = F.size(F.array_union("sha", "shb"))
     set_pairs = candidates.select("sa", "sb", (inter / union).alias("jaccard")).where(
         F.col("jaccard") >= threshold
     )
-    members = shingled.select("key", "set_id")
+    members = texts.select("key", "set_id")
     cross = (
         set_pairs.join(members.withColumnRenamed("set_id", "sa").withColumnRenamed("key", "ka"), "sa")
         .join(members.withColumnRenamed("set_id", "sb").withColumnRenamed("key", "kb"), "sb")

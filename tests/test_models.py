@@ -3,11 +3,14 @@
 import collections
 import math
 import unicodedata
+from hashlib import sha256
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import functions as F
 
 from postsnap.operators.models import LANGUAGES, held_out, identify_languages, predict_likes
+from postsnap.operators.similarity import similar_pairs
 from postsnap.operators.versions import latest_versions
 from postsnap.plans import inputs, reports
 
@@ -61,3 +64,16 @@ def test_near_duplicates_against_exhaustive_search(spark, sf001):
     got = {(r.a_id, r.b_id): r.jaccard for r in reports.near_duplicate_posts(spark, sf001).collect()}
     assert all(k in truth and math.isclose(v, truth[k]) for k, v in got.items())
     assert sum(k in got for k in truth) >= 0.95 * len(truth)
+
+
+def test_search_for_near_duplicates_keeps_little_besides_the_texts(spark):
+    # Random words made up for the test, so that files cannot shrink them much.
+    rows = [(str(i), " ".join(sha256(f"{i} {j}".encode()).hexdigest()[:10] for j in range(2000))) for i in range(40)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def stored():
+        return sum(p.stat().st_size for p in folder.rglob("part-*"))
+
+    before = stored()
+    assert similar_pairs(spark.createDataFrame(rows, "id string, text string")).count() == 0
+    assert stored() - before < 2 * sum(len(text) for _, text in rows)
