@@ -13,7 +13,7 @@ from postsnap.plans.snapshots import refresh_snapshot
 from postsnap.runtime import new_folder
 from postsnap.schemas import COUNT_COLUMNS, POST, POST_COLUMNS, SINK, SINK_COLUMNS
 from postsnap.sinks import purge
-from postsnap.sinks.table_sets import catalog_names, fill_tables, read_tables
+from postsnap.sinks.table_sets import catalog_names, fill_tables, read_tables, switch_tables
 from postsnap.sinks.tables import create_if_needed, replace_rows, unused_versions
 from postsnap.sources.archive import add_posts, parse_post_lines, read_posts
 
@@ -58,6 +58,18 @@ def test_table_sets_hold_their_rows(spark, namespace):
     assert read_tables(spark, {}, SINK).count() == 0
 
 
+def test_tables_take_over_folders_with_their_rows(spark, namespace):
+    root = new_folder(spark, "set")
+    tables = catalog_names(["new", "old", "empty"], namespace)
+    fill_tables(spark, {"old": tables["old"]}, sink_frame(spark, [sink_row(1, table="old")]), root)
+    rows = sink_frame(spark, [sink_row(i, table=name) for i in range(2, 5) for name in ("new", "old")])
+    for name in ("new", "old"):
+        rows.where(f"sink_table = '{name}'").drop("sink_table").write.parquet(f"{root}/staged/{name}")
+    switch_tables(spark, tables, {name: f"{root}/staged/{name}" for name in tables}, SINK, root)
+    assert rows_of(read_tables(spark, tables, SINK)) == rows_of(rows)
+    assert [spark.table(t).count() for t in tables.values()] == [3, 3, 0]
+
+
 def stores(spark, namespace):
     """An archive and three sink tables made up for the test; author 1 is in all but the last."""
     root = new_folder(spark, "purge")
