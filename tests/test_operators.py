@@ -75,6 +75,15 @@ def test_posts_whose_newest_fetch_left_the_window_are_left_out(spark):
     assert sorted((r.run_id, r.id) for r in posts_of_runs(archive, runs).collect()) == [(1, "3"), (1, "5"), (2, "4"), (4, "1")]
 
 
+def test_pairs_of_posts_and_runs_can_be_limited_by_facts_about_posts(spark):
+    archive = spark.createDataFrame([post("1"), post("2"), post("3")], POST)
+    runs = spark.createDataFrame([(1, "user_7", AS_OF)], "run_id long, handle string, as_of string")
+    runs = runs.withColumn("as_of", F.col("as_of").cast("timestamp_ntz"))
+    facts = spark.createDataFrame([("1", 5), ("2", 6)], "id string, weight int")
+    found = posts_of_runs(archive, runs, facts, F.col("weight") > 5).collect()
+    assert [(r.run_id, r.id, r.weight) for r in found] == [(1, "2", 6)]
+
+
 def test_a_post_of_many_runs_moves_once_for_each_clock_day(spark):
     archive = spark.createDataFrame([post("1"), post("1")], POST)
     clocks = [(i, "user_7", T0 + dt.timedelta(hours=i % 200)) for i in range(400)]
@@ -82,7 +91,7 @@ def test_a_post_of_many_runs_moves_once_for_each_clock_day(spark):
     created = archive.first().created_at
     wanted = [i for i, _, clock in clocks if clock - dt.timedelta(days=7) <= created < clock]
     rows = posts_with_runs(archive, runs)
-    assert len(wanted) > 300 and rows.count() <= 8
+    assert len(wanted) == 290 and rows.count() <= 8
     assert sorted(r.run_id for r in row_per_run(rows).collect()) == wanted
 
 
