@@ -87,7 +87,16 @@ def like_features(latest: DataFrame, accounts: DataFrame) -> DataFrame:
         (F.length(F.coalesce("description", F.lit(""))) > 0).cast("double").alias("has_description"),
     )
     text = F.coalesce(F.col("text"), F.lit(""))
-    joined = latest.join(acc, "author_id", "left")
+    # Texts stay out of the join, where a busy author's posts can meet in one task.
+    posts = latest.select(
+        "id", "author_id", "like_count", "created_at", "lang",
+        F.length(text).cast("double").alias("text_length"),
+        is_retweet(F.col("text")).cast("double").alias("is_retweet"),
+        F.size(mentions(text)).cast("double").alias("mentions"),
+        text.contains("http").cast("double").alias("has_link"),
+        text.contains("#").cast("double").alias("has_hashtag"),
+    )
+    joined = posts.join(acc, "author_id", "left")
     return joined.select(
         "id",
         "like_count",
@@ -99,11 +108,7 @@ def like_features(latest: DataFrame, accounts: DataFrame) -> DataFrame:
         F.coalesce(
             F.datediff(F.to_date("created_at"), F.to_date("account_created_at")).cast("double"), F.lit(-1.0)
         ).alias("account_age_days"),
-        F.length(text).cast("double").alias("text_length"),
-        is_retweet(F.col("text")).cast("double").alias("is_retweet"),
-        F.size(mentions(text)).cast("double").alias("mentions"),
-        text.contains("http").cast("double").alias("has_link"),
-        text.contains("#").cast("double").alias("has_hashtag"),
+        "text_length", "is_retweet", "mentions", "has_link", "has_hashtag",
         F.coalesce(F.hour("created_at"), F.lit(-1)).cast("double").alias("hour"),
         F.coalesce(F.dayofweek("created_at"), F.lit(-1)).cast("double").alias("weekday"),
         F.coalesce(F.col("lang"), F.lit("null")).alias("lang_code"),

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import functions as F
 
-from postsnap.operators.models import LANGUAGES, held_out, identify_languages, predict_likes
+from postsnap.operators.models import LANGUAGES, held_out, identify_languages, like_features, predict_likes
 from postsnap.operators.similarity import similar_pairs
 from postsnap.operators.versions import latest_versions
 from postsnap.plans import inputs, reports
@@ -77,3 +77,11 @@ def test_search_for_near_duplicates_keeps_little_besides_the_texts(spark):
     before = stored()
     assert similar_pairs(spark.createDataFrame(rows, "id string, text string")).count() == 0
     assert stored() - before < 2 * sum(len(text) for _, text in rows)
+
+
+def test_texts_stay_out_of_the_join_with_accounts(spark, sf001):
+    posts, accounts = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("posts", "accounts"))
+    plan = like_features(posts, accounts)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    assert "text_length#" in plan.output().toString() and "text#" not in plan.output().toString()
