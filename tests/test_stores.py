@@ -58,6 +58,12 @@ def test_table_sets_hold_their_rows(spark, namespace):
     assert read_tables(spark, {}, SINK).count() == 0
 
 
+def test_rows_find_their_table_without_a_pattern_search(spark, namespace):
+    tables = catalog_names(["a"], namespace)
+    fill_tables(spark, tables, sink_frame(spark, [sink_row(1)]), new_folder(spark, "set"))
+    assert "regexp" not in read_tables(spark, tables, SINK)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_tables_take_over_folders_with_their_rows(spark, namespace):
     root = new_folder(spark, "set")
     tables = catalog_names(["new", "old", "empty"], namespace)
