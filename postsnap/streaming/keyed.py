@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 from ..operators.versions import latest_versions
 from ..runtime import spread_by
 
+# A merge deals each block to so many tasks at most.
+_PARTS = 16
 # Bits below a time-ordered id's millisecond timestamp.
 _ID_TIME_SHIFT = 22
 _MS_PER_HOUR = 3_600_000
@@ -68,6 +70,16 @@ def ensure_store(spark: SparkSession, table: str, schema: T.StructType, root: st
     )
 
 
+def merge_newest(current: DataFrame, incoming: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
+    """The newest row of each key, sorted by ``block`` for the write.
+
+    Rows are dealt by block and part, so that those of a key meet and are also in place
+    for the write: one shuffle does both.
+    """
+    rows = current.unionByName(incoming).withColumn("_part", F.pmod(F.xxhash64(key), F.lit(_PARTS)))
+    return latest_versions(rows.repartition("block", "_part"), ["block", "_part", key], order).drop("_part")
+
+
 def upsert_newest(
     spark: SparkSession,
     table: str,
@@ -86,9 +98,9 @@ def upsert_newest(
     if not blocks:
         return []
     current = spark.table(table).where(F.col("block").isin(blocks))
-    merged = latest_versions(current.unionByName(incoming), key, order)
+    merged = merge_newest(current, incoming, key, order)
     folder = f"{root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-    spread_by(merged, ["block"]).write.partitionBy("block").parquet(folder)
+    merged.write.partitionBy("block").parquet(folder)
     _switch_partitions(spark, table, folder, blocks)
     return blocks
 

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from postsnap.operators.projections import to_records, to_sink_rows
 from postsnap.operators.schema_docs import apply_schema, parse_document
 from postsnap.plans import inputs, reports, snapshot_jobs
 from postsnap.plans.snapshots import recent_posts
+from postsnap.streaming.keyed import merge_newest
 
 from .test_operators import DOC
 
@@ -41,3 +43,8 @@ def test_invalid_handle_fails_before_a_database_is_made(spark, sf001):
     with pytest.raises(ValueError, match="invalid handle"):
         snapshot_jobs.recent_snapshot_job(spark, sf001, handle="a OR b")
     assert spark.sql("SHOW DATABASES").collect() == before
+
+
+def test_a_merge_shuffles_its_rows_once(spark):
+    rows = spark.range(10).select(F.col("id").cast("string"), F.col("id").alias("fetched_at"), F.lit(1).alias("block"))
+    assert _plan(merge_newest(rows, rows)).count("Exchange ") == 1
