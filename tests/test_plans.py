@@ -48,3 +48,7 @@ def test_invalid_handle_fails_before_a_database_is_made(spark, sf001):
 def test_a_merge_shuffles_its_rows_once(spark):
     rows = spark.range(10).select(F.col("id").cast("string"), F.col("id").alias("fetched_at"), F.lit(1).alias("block"))
     assert _plan(merge_newest(rows, rows)).count("Exchange ") == 1
+
+
+def test_snapshot_changes_never_move_lists_of_tables(spark, sf001):
+    assert "targets" not in _plan(snapshot_jobs.snapshot_changes(spark, sf001))
