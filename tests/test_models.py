@@ -7,9 +7,11 @@ from hashlib import sha256
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
-from postsnap.operators.models import LANGUAGES, held_out, identify_languages, like_features, predict_likes
+from postsnap.operators.models import LANGUAGES, _gram_buckets, held_out, identify_languages, like_features, predict_likes
 from postsnap.operators.similarity import similar_pairs
 from postsnap.operators.versions import latest_versions
 from postsnap.plans import inputs, reports
@@ -27,6 +29,25 @@ def test_language_identification_accuracy(spark, sf001):
     assert out.count() == texted
 
 
+def test_character_runs_get_the_buckets_of_hashing_tf(spark):
+    texts = ["añ🎉日x", "", "b", "日本語", "🎉🎉🎉🎉"]
+    runs = [[" ".join(t[i:i + n]) for n in (1, 2, 3) for i in range(len(t) - n + 1)] for t in texts]
+    tf = HashingTF(inputCol="runs", outputCol="found", numFeatures=1 << 16)
+    rows = tf.transform(spark.createDataFrame([(r,) for r in runs], "runs array<string>")).collect()
+    found, owners = _gram_buckets(pd.Series(texts), 1 << 16)
+    for i, row in enumerate(rows):
+        assert collections.Counter(found[owners == i].tolist()) == dict(zip(row.found.indices.tolist(), row.found.values))
+
+
+def test_language_identification_makes_no_string_of_each_run(spark):
+    # Made up for the test.
+    posts = spark.createDataFrame([("1", "the cat and the dog", "en"), ("2", "el gato y el perro", "es"), ("3", "the dog", None)],
+                                  "id string, text string, lang string")
+    scored = identify_languages(posts)
+    assert "split(" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: r.predicted_lang for r in scored.collect()} == {"1": "en", "2": "es", "3": "en"}
+
+
 def test_like_prediction_beats_median(spark, sf001):
     latest = latest_versions(inputs.posts(spark, sf001))
     scored = predict_likes(latest, inputs.table(spark, sf001, "accounts"))
