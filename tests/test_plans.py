@@ -57,3 +57,8 @@ def test_snapshot_changes_never_move_lists_of_tables(spark, sf001):
 def test_rows_staged_for_each_run_are_stored_densely(spark, sf001):
     files = [f for f in snapshot_jobs.snapshot_runs_by_request(spark, sf001).inputFiles() if "/run_id=" in f]
     assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_merged_tables_are_stored_densely(spark, sf001):
+    files = snapshot_jobs.upsert_snapshot_merge(spark, sf001).inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
