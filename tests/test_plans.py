@@ -59,6 +59,21 @@ def test_rows_staged_for_each_run_are_stored_densely(spark, sf001):
     assert files and all(f.endswith(".zstd.parquet") for f in files)
 
 
+def test_posts_are_staged_once_for_runs_of_one_day(spark, sf001, tmp_path):
+    for name in ["posts", "loaded_snapshots", "sink_schemas"]:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    requests = inputs.table(spark, sf001, "handle_requests")
+    # Made up for the test: every run has a second one like it, which loads another table.
+    again = requests.withColumn("run_id", F.col("run_id") + 1000).withColumn("sink_table", F.concat("sink_table", F.lit("_b")))
+    requests.unionByName(again).write.parquet(f"{tmp_path}/handle_requests.parquet")
+    files = snapshot_jobs.snapshot_runs_by_request(spark, str(tmp_path)).inputFiles()
+    root = next(f for f in files if "/run_id=" in f).rsplit("/", 3)[0]
+    staged = spark.read.parquet(f"{root}/staging/attempt-*")
+    pairs = snapshot_jobs.run_rows(spark, sf001, requests.select("run_id", "handle", "as_of")).count()
+    assert staged.select(F.explode("targets")).count() == 2 * pairs
+    assert 0 < staged.count() <= pairs
+
+
 def test_merged_tables_are_stored_densely(spark, sf001):
     files = snapshot_jobs.upsert_snapshot_merge(spark, sf001).inputFiles()
     assert files and all(f.endswith(".zstd.parquet") for f in files)
